@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedcount.operators import staging
+from bedcount.operators import analyses, approx, checks, marts, reports, staging
+from bedcount.plans import layers, quality
 from bedcount.plans.models import all_models, core_models
 from bedcount.session import configure
-from bedcount.sources.raw import read_raw, read_raw_tables
+from bedcount.sources import delivery, publish
+from bedcount.sources.raw import read_landing_lines, read_raw, read_raw_tables
+from bedcount.storage import new_run_dir
 
 
 def _raw(spark: SparkSession, data_dir: str):
@@ -76,3 +79,260 @@ def fct_assignment_activity_daily(spark: SparkSession, data_dir: str) -> DataFra
     return all_models(_raw(spark, data_dir))["fct_assignment_activity_daily"]
 
 
+
+
+# Data-quality checks.
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Null counts of the 42 required columns of the ten models."""
+    return checks.check_not_null(all_models(_raw(spark, data_dir)))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated values of the ten declared unique keys."""
+    return checks.check_unique(all_models(_raw(spark, data_dir)))
+
+
+def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child keys without a parent for the three declared foreign keys."""
+    return checks.check_relationships(staging.stage_all(_raw(spark, data_dir)))
+
+
+def check_one_assignment_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students with more than one staged placement row."""
+    return checks.check_one_assignment_per_student(stg_assignments(spark, data_dir))
+
+
+def check_positive_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rooms with zero or negative beds."""
+    return checks.check_positive_capacity(stg_rooms(spark, data_dir))
+
+
+def check_capacity_not_exceeded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms with more distinct occupants than beds."""
+    return checks.check_capacity_not_exceeded(stg_rooms(spark, data_dir), stg_assignments(spark, data_dir))
+
+
+def check_available_beds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room occupancy rows with negative free beds."""
+    return checks.check_available_beds(int_room_occupancy(spark, data_dir))
+
+
+def check_preferences_met(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements lacking an amenity the student wants."""
+    return checks.check_preferences_met(int_assignments_enhanced(spark, data_dir))
+
+
+def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging columns missing from or mistyped against the type contract."""
+    return checks.check_column_types(configure(spark), staging.stage_all(_raw(spark, data_dir)))
+
+
+# Layer builds and the quality suite, over tables stored in a fresh run folder.
+
+def build_core_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build staging and store the intermediate tables; row count per model."""
+    core = layers.build_core_layers(_raw(spark, data_dir), new_run_dir(spark, "core"), publish.new_version())
+    return layers.core_row_counts(core)
+
+
+def build_mart_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts over freshly stored intermediate tables; row count per mart."""
+    core = layers.build_core_layers(_raw(spark, data_dir), new_run_dir(spark, "marts"), publish.new_version())
+    return layers.mart_row_counts(layers.build_mart_layers(core))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 61 checks over freshly built layers; one row per check."""
+    core = layers.build_core_layers(_raw(spark, data_dir), new_run_dir(spark, "quality"), publish.new_version())
+    marts_ = layers.build_mart_layers(core)
+    return quality.quality_report(spark, {**core, **marts_})
+
+
+# Reports.
+
+def _availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return marts.building_totals(core_models(_raw(spark, data_dir))["int_room_occupancy"])
+
+
+def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline totals and the overall occupancy rate."""
+    return reports.executive_kpis(_availability(spark, data_dir))
+
+
+def capacity_split_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied and available beds per building."""
+    return reports.capacity_split_by_building(_availability(spark, data_dir))
+
+
+def building_rate_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each building's rate beside the overall rate."""
+    return reports.building_rate_comparison(_availability(spark, data_dir))
+
+
+def building_capacity_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Free beds, rooms, beds and amenity counts per building."""
+    return reports.building_capacity_detail(_availability(spark, data_dir))
+
+
+def occupancy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings banded as nearly full (>= 90), normal or largely free (< 50)."""
+    return reports.occupancy_bands(_availability(spark, data_dir), low=50, high=90)
+
+
+def students_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct placed students per building of assignment."""
+    return reports.students_by_building(int_assignments_enhanced(spark, data_dir))
+
+
+def placement_detail(spark: SparkSession, data_dir: str, building_ids=(1000,),
+                     first_date: str = "2026-08-20", last_date: str = "2026-08-24") -> DataFrame:
+    """Placements of the move-in week in the campus complex (parameters adjustable)."""
+    return reports.placement_detail(int_assignments_enhanced(spark, data_dir), building_ids,
+                                    first_date, last_date)
+
+
+def rooms_with_free_beds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room occupancy rows with free beds."""
+    return reports.rooms_with_free_beds(int_room_occupancy(spark, data_dir))
+
+
+def rooms_matching_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per student, open rooms and free beds that meet every preference."""
+    core = core_models(_raw(spark, data_dir))
+    return reports.rooms_matching_preferences(core["stg_students"], core["int_room_occupancy"],
+                                              core["stg_buildings"])
+
+
+def unplaced_student_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preference matches of students without any placement."""
+    core = core_models(_raw(spark, data_dir))
+    matching = reports.rooms_matching_preferences(core["stg_students"], core["int_room_occupancy"],
+                                                  core["stg_buildings"])
+    return reports.unplaced_student_options(matching, core["stg_assignments"])
+
+
+def unplaced_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The waiting list."""
+    return reports.unplaced_students(stg_students(spark, data_dir), stg_assignments(spark, data_dir))
+
+
+def preference_match_rate_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of placements per building meeting all preferences."""
+    return reports.preference_match_rate_by_building(int_assignments_enhanced(spark, data_dir))
+
+
+def amenity_gap_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements lacking each wanted amenity, per building."""
+    return reports.amenity_gap_by_building(int_assignments_enhanced(spark, data_dir))
+
+
+def amenity_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students wanting and free beds offering each of the 16 amenity combinations."""
+    core = core_models(_raw(spark, data_dir))
+    return reports.amenity_demand_supply(core["stg_students"], core["int_room_occupancy"],
+                                         core["stg_buildings"])
+
+
+# Investigations.
+
+def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and null counts of every raw column."""
+    return analyses.null_profile(_raw(spark, data_dir).by_name())
+
+
+def duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeated rows per raw table."""
+    return analyses.duplicate_raw_rows(_raw(spark, data_dir).by_name())
+
+
+def late_arriving_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late and early rows per nightly load."""
+    return analyses.late_arriving_assignments(stg_assignments(spark, data_dir))
+
+
+def daily_late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per placement day delivered on time versus finally."""
+    return analyses.daily_late_revisions(stg_assignments(spark, data_dir))
+
+
+def occupancy_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative placed students for every day of the placement period."""
+    return analyses.occupancy_by_day(stg_assignments(spark, data_dir))
+
+
+def building_fill_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative students per building by start day."""
+    return analyses.building_fill_curve(stg_assignments(spark, data_dir))
+
+
+def beds_by_room_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capacity and occupancy per room size."""
+    return analyses.beds_by_room_size(int_room_occupancy(spark, data_dir))
+
+
+def assignment_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assignment keys shared by different rows."""
+    return analyses.assignment_id_collisions(stg_assignments(spark, data_dir))
+
+
+def conflicting_room_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rooms listed with differing attributes."""
+    return analyses.conflicting_room_versions(stg_rooms(spark, data_dir))
+
+
+def orphan_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements whose student, room or building is unknown."""
+    s = staging.stage_all(_raw(spark, data_dir))
+    return analyses.orphan_assignments(s["stg_assignments"], s["stg_students"], s["stg_rooms"],
+                                       s["stg_buildings"])
+
+
+def students_in_several_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students placed in more than one room."""
+    return analyses.students_in_several_rooms(stg_assignments(spark, data_dir))
+
+
+def overbooked_room_occupants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The occupants of over-capacity rooms."""
+    return analyses.overbooked_room_occupants(stg_rooms(spark, data_dir), stg_assignments(spark, data_dir))
+
+
+def room_number_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Room numbers that differ only by padding, case or leading zeros."""
+    return analyses.room_number_variants(stg_rooms(spark, data_dir), stg_assignments(spark, data_dir))
+
+
+def buildings_without_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buildings absent from availability because they have no rooms."""
+    s = staging.stage_all(_raw(spark, data_dir))
+    return analyses.buildings_without_rooms(s["stg_buildings"], s["stg_rooms"], s["stg_assignments"])
+
+
+# Approximate statistics.
+
+def approx_distinct_students_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students and assignments per day."""
+    return approx.approx_distinct_students_daily(stg_assignments(spark, data_dir))
+
+
+def approx_students_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct students per building."""
+    return approx.approx_students_by_building(stg_assignments(spark, data_dir))
+
+
+def approx_occupancy_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile room rate per building."""
+    return approx.approx_occupancy_rate_quantiles(int_room_occupancy(spark, data_dir))
+
+
+def approx_assignment_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of placement-to-load delay in hours."""
+    return approx.approx_assignment_lag_quantiles(stg_assignments(spark, data_dir))
+
+
+# Delivery validation.
+
+def delivery_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered data line that a strict load would reject."""
+    return delivery.malformed_lines(read_landing_lines(configure(spark), data_dir))

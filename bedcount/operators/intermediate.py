@@ -67,6 +67,12 @@ def int_room_occupancy(stg_rooms: DataFrame, stg_buildings: DataFrame,
     room side is joined to one small row per room instead of every placement.
     Assignments to unknown rooms never appear; nothing is clamped.
     """
+    return occupancy_from_counts(stg_rooms, stg_buildings, room_occupants(stg_assignments))
+
+
+def occupancy_from_counts(stg_rooms: DataFrame, stg_buildings: DataFrame,
+                          occupants: DataFrame) -> DataFrame:
+    """Room occupancy rows from per-room occupant counts ``(room_id, current_occupancy)``."""
     buildings = stg_buildings.select("building_id", "building_name", "address")
     versions = (
         stg_rooms.select("building_id", "room_id", "room_number", "num_beds",
@@ -74,7 +80,7 @@ def int_room_occupancy(stg_rooms: DataFrame, stg_buildings: DataFrame,
         .join(buildings, "building_id", "left")
         .distinct()
     )
-    occupied = versions.join(room_occupants(stg_assignments), "room_id", "left")
+    occupied = versions.join(occupants.select("room_id", "current_occupancy"), "room_id", "left")
     occupancy = F.coalesce(F.col("current_occupancy"), F.lit(0)).cast("long")
     return occupied.select(
         "building_id", "building_name", "address", "room_id", "room_number", "num_beds",
