@@ -32,10 +32,14 @@ def available() -> list[str]:
     return names
 
 
-def duckdb_sql(name: str) -> str:
-    """The complete DuckDB statement for query ``name``."""
+def with_models(body: str) -> str:
+    """``body`` (one SELECT over the model names) with the models as its WITH clause."""
     prelude = "\n".join(
         line for line in _PRELUDE.read_text().splitlines() if not line.lstrip().startswith("--")
     )
-    body = _find(name).read_text().strip().rstrip(";")
-    return f"WITH {prelude}\nSELECT * FROM (\n{body}\n) AS result"
+    return f"WITH {prelude}\nSELECT * FROM (\n{body.strip().rstrip(';')}\n) AS result"
+
+
+def duckdb_sql(name: str) -> str:
+    """The complete DuckDB statement for query ``name``."""
+    return with_models(_find(name).read_text())
