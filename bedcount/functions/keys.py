@@ -13,29 +13,34 @@ def room_key(building_id: Column, room_number: Column) -> Column:
     return F.concat(building_id.cast("string"), F.lit("-"), room_number)
 
 
+def _two_digits(value: Column) -> Column:
+    return F.lpad(value.cast("long").cast("string"), 2, "0")
+
+
 def instant_text(ts: Column) -> Column:
     """An instant as UTC text: ``yyyy-MM-dd HH:mm:ss``, a fraction, then ``+00``.
 
     The fraction is absent for whole seconds, three digits for whole
     milliseconds and six digits otherwise.  Computed from the epoch
-    microseconds, so the result does not depend on the session time zone.
+    microseconds with plain string functions, so the result does not depend
+    on the session time zone and stays in generated code.
     """
     micros = F.unix_micros(ts)
     day = F.floor(micros / F.lit(_MICROS_PER_DAY))
     of_day = micros - day * F.lit(_MICROS_PER_DAY)
     seconds = F.floor(of_day / F.lit(1_000_000))
     fraction = of_day - seconds * F.lit(1_000_000)
-    clock = F.format_string(
-        "%s %02d:%02d:%02d",
-        F.date_from_unix_date(day.cast("int")).cast("string"),
-        F.floor(seconds / 3600),
-        F.floor(seconds / 60) % 60,
-        seconds % 60,
+    clock = F.concat(
+        F.date_from_unix_date(day.cast("int")).cast("string"), F.lit(" "),
+        _two_digits(F.floor(seconds / 3600)), F.lit(":"),
+        _two_digits(F.floor(seconds / 60) % 60), F.lit(":"),
+        _two_digits(seconds % 60),
     )
     fraction_text = (
         F.when(fraction == 0, F.lit(""))
-        .when(fraction % 1000 == 0, F.format_string(".%03d", (fraction / 1000).cast("long")))
-        .otherwise(F.format_string(".%06d", fraction))
+        .when(fraction % 1000 == 0,
+              F.concat(F.lit("."), F.lpad((fraction / 1000).cast("long").cast("string"), 3, "0")))
+        .otherwise(F.concat(F.lit("."), F.lpad(fraction.cast("long").cast("string"), 6, "0")))
     )
     return F.when(ts.isNotNull(), F.concat(clock, fraction_text, F.lit("+00")))
 

@@ -65,7 +65,9 @@ def read_version_models(spark: SparkSession, root: str, version: str) -> dict[st
     from bedcount.operators import staging
     from bedcount.sources.raw import RAW_TABLES
 
-    raw = RawTables(*(spark.read.parquet(publish.version_path(root, version, t)) for t in RAW_TABLES))
+    from bedcount.sources.loads import accepted_records
+
+    raw = RawTables(*(accepted_records(spark, root, version, t) for t in RAW_TABLES))
     models = staging.stage_all(raw)
     for name in INTERMEDIATE_MODELS:
         models[name] = spark.read.parquet(publish.version_path(root, version, name))

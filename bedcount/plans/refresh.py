@@ -23,8 +23,14 @@ from bedcount.plans.layers import (
 )
 from bedcount.plans.quality import quality_report
 from bedcount.sources import publish
-from bedcount.sources.loads import DELIVERY_PATTERN, numbered_lines, parsed_table
-from bedcount.sources.raw import RAW_SCHEMAS, RAW_TABLES, RawTables
+from bedcount.sources.loads import (
+    DELIVERY_PATTERN,
+    accepted_records,
+    numbered_lines,
+    rejected_records,
+    stage_records,
+)
+from bedcount.sources.raw import RAW_TABLES, RawTables
 
 REFRESH_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -36,14 +42,11 @@ REFRESH_SCHEMA = T.StructType([
 def _load_all(spark: SparkSession, base: str, root: str, version: str,
               pattern: str) -> RawTables | None:
     lines = numbered_lines(spark, base, pattern, root, version)
-    tables = []
     for table in RAW_TABLES:
-        parsed = parsed_table(lines, table)
-        if parsed.where(~F.col("well_formed")).limit(1).count():
+        stage_records(lines, table, root, version)
+        if rejected_records(spark, root, version, table).limit(1).count():
             return None
-        columns = [f.name for f in RAW_SCHEMAS[table].fields]
-        tables.append(publish.write_table(parsed.select(*columns), root, version, table))
-    return RawTables(*tables)
+    return RawTables(*(accepted_records(spark, root, version, t) for t in RAW_TABLES))
 
 
 def gated_refresh(spark: SparkSession, base: str, root: str,

@@ -25,8 +25,6 @@ from bedcount.sources.raw import RAW_SCHEMAS, RAW_TABLES
 
 # One CSV field: wholly quoted with doubled inner quotes, or unquoted without quotes or commas.
 _FIELD = r'("(?:[^"]|"")*+"|[^",]*+)'
-_BIGINT = r"^-?[0-9]+\z"
-_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z\z"
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -42,7 +40,9 @@ def record_pattern(n_fields: int) -> str:
 
 def clean_line(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
-    return F.regexp_replace(F.regexp_replace(line, "^﻿", ""), "\r\\z", "")
+    no_bom = F.when(F.startswith(line, F.lit("\ufeff")), F.substr(line, F.lit(2))).otherwise(line)
+    return F.when(F.endswith(no_bom, F.lit("\r")),
+                  F.substr(no_bom, F.lit(1), F.length(no_bom) - 1)).otherwise(no_bom)
 
 
 def table_of(file_name: Column) -> Column:
@@ -60,17 +60,33 @@ def _field_value(raw_field: Column) -> Column:
     )
 
 
-def _typed(value: Column, data_type: T.DataType) -> tuple[Column, Column]:
-    """(typed value, valid) for one field value; a null value is always valid."""
-    if isinstance(data_type, T.LongType):
-        typed = F.when(value.rlike(_BIGINT), value.try_cast("long"))
-    elif isinstance(data_type, T.BooleanType):
-        typed = F.when(value.rlike("^(?i)(true|false)\\z"), F.lower(value) == "true")
-    elif isinstance(data_type, T.TimestampType):
-        typed = F.when(value.rlike(_TIMESTAMP), value.try_cast("timestamp"))
-    else:
-        typed = value
-    return typed, value.isNull() | typed.isNotNull()
+# Whole-field patterns per column type: quoted or bare, or empty (null).
+_TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?Z"
+_TYPED_FIELD = {
+    "bigint": r'"-?[0-9]++"|-?[0-9]++|',
+    "boolean": r'"(?i:true|false)"|(?i:true|false)|',
+    "timestamp": f'"{_TS}"|{_TS}|',
+    "string": r'"(?:[^"]|"")*+"|[^",]*+',
+}
+
+
+def _type_code(data_type: T.DataType) -> str:
+    return {T.LongType: "bigint", T.BooleanType: "boolean", T.TimestampType: "timestamp"}.get(
+        type(data_type), "string")
+
+
+def typed_record_pattern(schema: T.StructType) -> str:
+    """A whole record of ``schema``: each field captured and shaped like its column's type."""
+    return "^" + ",".join("(" + _TYPED_FIELD[_type_code(f.dataType)] + ")" for f in schema.fields) + r"\z"
+
+
+def _typed(value: Column, data_type: T.DataType) -> Column:
+    """A field value of a well-formed record converted to its column type."""
+    if isinstance(data_type, T.BooleanType):
+        return F.lower(value) == "true"
+    if isinstance(data_type, (T.LongType, T.TimestampType)):
+        return value.try_cast(data_type)
+    return value
 
 
 def parse_records(lines: DataFrame, table: str) -> DataFrame:
@@ -78,30 +94,31 @@ def parse_records(lines: DataFrame, table: str) -> DataFrame:
 
     ``lines`` holds (file_name, line_no, line).  Returns those columns plus
     the table's typed columns and ``well_formed``; typed values of a
-    malformed line are null.  The work is split over three projections (shape
-    and fields, field text, typed values) so each expression is computed once.
+    malformed line are meaningless.  One regular expression checks the field
+    count, the quoting and the shape of every typed field; the record is
+    split into fields once, and only the range of 64-bit numbers and the
+    calendar validity of instants are left to the conversions, which the
+    typed columns need anyway.
     """
     schema = RAW_SCHEMAS[table]
-    n = len(schema.fields)
     text = lines.select("file_name", "line_no", "line", clean_line(F.col("line")).alias("_text"))
     split = text.select(
         "file_name", "line_no", "line",
-        F.col("_text").rlike(record_pattern(n)).alias("_shape_ok"),
+        F.col("_text").rlike(typed_record_pattern(schema)).alias("_shape_ok"),
         F.regexp_extract_all(F.col("_text"), F.lit(_FIELD + r"(?:,|\z)"), F.lit(1)).alias("_fields"),
     )
     values = split.select(
         "file_name", "line_no", "line", "_shape_ok",
-        *[_field_value(F.get(F.col("_fields"), i)).alias(f"_v{i}") for i in range(n)],
+        *[_field_value(F.get(F.col("_fields"), i)).alias(f"_v{i}") for i in range(len(schema.fields))],
     )
-    typed_cols, checks = [], [F.col("_shape_ok")]
+    typed_cols, verdict = [], F.col("_shape_ok")
     for i, field in enumerate(schema.fields):
-        typed, ok = _typed(F.col(f"_v{i}"), field.dataType)
-        typed_cols.append(F.when(F.col("_shape_ok"), typed).cast(field.dataType).alias(field.name))
-        checks.append(ok)
-    well_formed = reduce(lambda a, b: a & b, checks)
+        typed = _typed(F.col(f"_v{i}"), field.dataType).cast(field.dataType)
+        typed_cols.append(typed.alias(field.name))
+        if _type_code(field.dataType) in ("bigint", "timestamp"):
+            verdict = verdict & (F.col(f"_v{i}").isNull() | typed.isNotNull())
     return values.select(
-        "file_name", "line_no", "line", *typed_cols,
-        F.coalesce(well_formed, F.lit(False)).alias("well_formed"),
+        "file_name", "line_no", "line", *typed_cols, F.coalesce(verdict, F.lit(False)).alias("well_formed"),
     )
 
 
@@ -109,7 +126,8 @@ def data_lines(lines: DataFrame, table: str | None = None) -> DataFrame:
     """Lines after the header, optionally only those of ``table``'s folder."""
     out = lines.where(F.col("line_no") >= 2)
     if table is not None:
-        out = out.where(table_of(F.col("file_name")) == table)
+        folder = F.col("table_name") if "table_name" in lines.columns else table_of(F.col("file_name"))
+        out = out.where(folder == table)
     return out
 
 

@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from bedcount.sources import publish
 from bedcount.sources.delivery import data_lines, parse_records, read_delivery_lines, table_of
@@ -33,15 +34,67 @@ class MalformedDeliveryError(ValueError):
 
 
 def numbered_lines(spark: SparkSession, base: str, pattern: str, root: str, version: str) -> DataFrame:
-    """Number the delivery's lines once and keep them as a table of the run's version."""
-    lines = read_delivery_lines(spark, base, pattern)
-    return publish.write_table(lines, root, version, "_delivery_lines")
+    """Number the delivery's lines once and keep them, partitioned by table, in the run's version.
+
+    Each table's parse then reads only its own partition.
+    """
+    lines = read_delivery_lines(spark, base, pattern).withColumn("table_name", table_of(F.col("file_name")))
+    path = publish.version_path(root, version, "_delivery_lines")
+    lines.write.mode("overwrite").partitionBy("table_name").parquet(path)
+    return spark.read.schema("file_name string, line_no long, line string, table_name string").parquet(path)
 
 
 def parsed_table(lines: DataFrame, table: str) -> DataFrame:
     return parse_records(data_lines(lines, table), table)
 
 
+def _judged_schema(table: str) -> T.StructType:
+    return T.StructType(
+        [T.StructField("file_name", T.StringType()), T.StructField("line_no", T.LongType()),
+         T.StructField("line", T.StringType())]
+        + list(RAW_SCHEMAS[table].fields)
+        + [T.StructField("well_formed", T.BooleanType())]
+    )
+
+
+def stage_records(lines: DataFrame, table: str, root: str, version: str) -> None:
+    """Parse ``table``'s lines once and store them split by verdict.
+
+    Each record keeps its file name and line number; the original text is
+    kept only for malformed lines.  Later steps read the stored verdicts
+    instead of parsing again: the strict load checks that the malformed part
+    is empty, the quarantine load reads both parts.
+    """
+    judged = parsed_table(lines, table)
+    columns = [f.name for f in RAW_SCHEMAS[table].fields]
+    out = judged.select("file_name", "line_no", F.when(~F.col("well_formed"), F.col("line")).alias("line"),
+                        *columns, "well_formed")
+    out.write.mode("overwrite").partitionBy("well_formed").parquet(publish.version_path(root, version, table))
+
+
+def _staged(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
+    return spark.read.schema(_judged_schema(table)).parquet(publish.version_path(root, version, table))
+
+
+def rejected_records(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
+    """(file_name, line_no, line) of the malformed lines staged for ``table``."""
+    return _staged(spark, root, version, table).where(~F.col("well_formed")).select("file_name", "line_no", "line")
+
+
+def accepted_records(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
+    """The typed rows of the well-formed lines staged for ``table``."""
+    columns = [f.name for f in RAW_SCHEMAS[table].fields]
+    return _staged(spark, root, version, table).where(F.col("well_formed")).select(*columns)
+
+
+def read_loaded(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """``table`` as last published under ``root`` by a load."""
+    version = publish.current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published under {root}")
+    return accepted_records(spark, root, version, table)
+
+
 def load_raw_table(spark: SparkSession, base: str, table: str, root: str,
                    pattern: str | None = None) -> DataFrame:
     """Strictly load ``table`` from the CSV files under ``base`` and publish it under ``root``.
@@ -54,15 +107,13 @@ def load_raw_table(spark: SparkSession, base: str, table: str, root: str,
     """
     version = publish.new_version()
     lines = numbered_lines(spark, base, pattern or DELIVERY_PATTERN.format(table=table), root, version)
-    parsed = parsed_table(lines, table)
-    bad = parsed.where(~F.col("well_formed")).select("file_name", "line_no") \
+    stage_records(lines, table, root, version)
+    bad = rejected_records(spark, root, version, table).select("file_name", "line_no") \
         .orderBy("file_name", "line_no").limit(5).collect()
     if bad:
         raise MalformedDeliveryError(table, [(r["file_name"], r["line_no"]) for r in bad])
-    columns = [f.name for f in RAW_SCHEMAS[table].fields]
-    publish.write_table(parsed.select(*columns), root, version, table)
     publish.publish(spark, root, version)
-    return publish.read_current(spark, root, table)
+    return read_loaded(spark, root, table)
 
 
 def quarantine_load(spark: SparkSession, base: str, root: str,
@@ -76,26 +127,21 @@ def quarantine_load(spark: SparkSession, base: str, root: str,
     """
     version = publish.new_version()
     lines = numbered_lines(spark, base, pattern, root, version)
-    judged = []
     for table in RAW_TABLES:
-        parsed = parsed_table(lines, table)
-        columns = [f.name for f in RAW_SCHEMAS[table].fields]
-        publish.write_table(parsed.where(F.col("well_formed")).select(*columns), root, version, table)
-        judged.append(parsed.select("file_name", "line_no", "line", "well_formed"))
-    verdicts = reduce(DataFrame.unionByName, judged)
+        stage_records(lines, table, root, version)
     # Lines outside the four table folders cannot be typed; they are quarantined too.
-    others = data_lines(lines).where(~table_of(F.col("file_name")).isin(*RAW_TABLES)).select(
-        "file_name", "line_no", "line", F.lit(False).alias("well_formed"))
-    verdicts = publish.write_table(verdicts.unionByName(others), root, version, "_verdicts")
-    publish.write_table(verdicts.where(~F.col("well_formed")).select("file_name", "line_no", "line"),
-                        root, version, "quarantine")
+    others = data_lines(lines).where(~F.col("table_name").isin(*RAW_TABLES)).select(
+        "file_name", "line_no", "line")
+    rejected = reduce(DataFrame.unionByName,
+                      [rejected_records(spark, root, version, t) for t in RAW_TABLES] + [others])
+    quarantine = publish.write_table(rejected, root, version, "quarantine")
     publish.publish(spark, root, version)
-    # Header lines join in with a null verdict so that files without data lines still report.
-    headers = lines.where(F.col("line_no") < 2).select(
-        "file_name", "line_no", "line", F.lit(None).cast("boolean").alias("well_formed"))
-    return verdicts.unionByName(headers).groupBy("file_name").agg(
-        F.count_if(F.col("well_formed").isNotNull()).alias("data_lines"),
-        F.count_if(F.col("well_formed")).alias("loaded_rows"),
-        F.count_if(~F.col("well_formed")).alias("quarantined_lines"),
-    ).select("file_name", table_of(F.col("file_name")).alias("table_name"),
-             "data_lines", "loaded_rows", "quarantined_lines")
+    per_file_lines = lines.groupBy("file_name").agg(
+        F.count_if(F.col("line_no") >= 2).alias("data_lines"))
+    per_file_bad = quarantine.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined_lines"))
+    joined = per_file_lines.join(per_file_bad, "file_name", "left")
+    bad = F.coalesce(F.col("quarantined_lines"), F.lit(0)).cast("long")
+    return joined.select(
+        "file_name", table_of(F.col("file_name")).alias("table_name"), "data_lines",
+        (F.col("data_lines") - bad).alias("loaded_rows"), bad.alias("quarantined_lines"),
+    )

@@ -9,7 +9,7 @@ import pytest
 
 from bedcount.sources import publish
 from bedcount.sources.delivery import read_delivery_lines
-from bedcount.sources.loads import MalformedDeliveryError, load_raw_table, quarantine_load
+from bedcount.sources.loads import MalformedDeliveryError, load_raw_table, quarantine_load, read_loaded
 
 GOOD = [
     "﻿building_id,name,address,has_ac,has_dining,_ingested_at",
@@ -70,7 +70,7 @@ def test_strict_load_refuses_and_keeps_previous(spark, tmp_path, bad):
     with pytest.raises(MalformedDeliveryError):
         load_raw_table(spark, str(tmp_path / "second"), "raw_buildings", root)
     assert publish.current_version(spark, root) == before
-    assert publish.read_current(spark, root, "raw_buildings").count() == 3
+    assert read_loaded(spark, root, "raw_buildings").count() == 3
 
 
 def test_reload_gives_same_table(spark, tmp_path):
@@ -92,6 +92,6 @@ def test_quarantine_load_splits_lines(spark, tmp_path):
         "landing/2026-12-02/raw_buildings/part-00000.csv": ("raw_buildings", 13, 4, 9),
         "landing/2026-12-02/raw_rooms/part-00000.csv": ("raw_rooms", 1, 1, 0),
     }
-    assert publish.read_current(spark, root, "raw_buildings").count() == 4
+    assert read_loaded(spark, root, "raw_buildings").count() == 4
     assert publish.read_current(spark, root, "quarantine").count() == 9
-    assert publish.read_current(spark, root, "raw_rooms").first()["room_number"] == "007"
+    assert read_loaded(spark, root, "raw_rooms").first()["room_number"] == "007"
