@@ -118,8 +118,8 @@ def beds_by_room_size(occupancy: DataFrame) -> DataFrame:
 
 def assignment_id_collisions(stg_assignments: DataFrame) -> DataFrame:
     """Assignment keys carried by two or more different full rows (exact repeats do not count)."""
-    full_rows = stg_assignments.where(F.col("assignment_id").isNotNull()) \
-        .groupBy(*stg_assignments.columns).agg(F.count(F.lit(1)).alias("_n"))
+    full_rows = stg_assignments.groupBy(*stg_assignments.columns).agg(F.count(F.lit(1)).alias("_n")) \
+        .where(F.col("assignment_id").isNotNull())
     per_key = full_rows.groupBy("assignment_id").agg(
         F.sum("_n").cast("long").alias("row_count"), F.count(F.lit(1)).alias("distinct_rows"))
     return per_key.where(F.col("distinct_rows") >= 2)

@@ -91,9 +91,8 @@ def check_not_null(models: dict[str, DataFrame]) -> DataFrame:
 def repeated_values(model_name: str, df: DataFrame, column: str) -> DataFrame:
     """(model, column_name, repeated_value, occurrences) for non-null values seen twice or more."""
     return (
-        df.where(F.col(column).isNotNull())
-        .groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
-        .where(F.col("occurrences") > 1)
+        df.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col(column).isNotNull() & (F.col("occurrences") > 1))
         .select(
             F.lit(model_name).alias("model"),
             F.lit(column).alias("column_name"),

@@ -74,10 +74,13 @@ def occupancy_from_counts(stg_rooms: DataFrame, stg_buildings: DataFrame,
                           occupants: DataFrame) -> DataFrame:
     """Room occupancy rows from per-room occupant counts ``(room_id, current_occupancy)``."""
     buildings = stg_buildings.select("building_id", "building_name", "address")
+    # Partitioning by room once serves both the distinct versions and the join
+    # with the per-room counts, so the rooms are shuffled a single time.
     versions = (
         stg_rooms.select("building_id", "room_id", "room_number", "num_beds",
                          "has_private_bathroom", "has_kitchen")
         .join(buildings, "building_id", "left")
+        .repartition("room_id")
         .distinct()
     )
     occupied = versions.join(occupants.select("room_id", "current_occupancy"), "room_id", "left")

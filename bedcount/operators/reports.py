@@ -184,8 +184,9 @@ def preference_match_rate_by_building(enhanced: DataFrame) -> DataFrame:
     for name, _, _ in AMENITIES:
         term = F.col(f"unmet_{name}")
         unmet_any = term if unmet_any is None else unmet_any | term
-    per_assignment = _unmet_flags(enhanced).where(F.col("assignment_id").isNotNull()) \
-        .groupBy("building_id", "assignment_id").agg(F.bool_or(unmet_any).alias("unmet"))
+    per_assignment = _unmet_flags(enhanced) \
+        .groupBy("building_id", "assignment_id").agg(F.bool_or(unmet_any).alias("unmet")) \
+        .where(F.col("assignment_id").isNotNull())
     per_building = per_assignment.groupBy("building_id").agg(
         F.count(F.lit(1)).alias("placements"), F.count_if("unmet").alias("unmet_placements"))
     return per_building.select(
@@ -201,9 +202,9 @@ def amenity_gap_by_building(enhanced: DataFrame) -> DataFrame:
         "building_id", "assignment_id",
         F.explode(F.array(*[F.when(F.col(f"unmet_{name}"), F.lit(name)) for name, _, _ in AMENITIES]))
         .alias("amenity"),
-    ).where(F.col("amenity").isNotNull() & F.col("assignment_id").isNotNull())
+    ).where(F.col("amenity").isNotNull())
     return gaps.groupBy("building_id", "amenity").agg(
-        F.count_distinct("assignment_id").alias("unmet_placements"))
+        F.count_distinct("assignment_id").alias("unmet_placements")).where(F.col("unmet_placements") > 0)
 
 
 def amenity_demand_supply(stg_students: DataFrame, occupancy: DataFrame,

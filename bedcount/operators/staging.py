@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from bedcount.functions import assignment_key, blank_to_null, room_key
+from bedcount.functions import blank_to_null, room_key
+from bedcount.functions.keys import assignment_key_from_micros, key_instant_micros
 
 
 def stg_buildings(raw_buildings: DataFrame) -> DataFrame:
@@ -60,14 +61,21 @@ def stg_assignments(raw_assignments: DataFrame) -> DataFrame:
     """Placements with a student, building and room number, plus room and assignment keys."""
     a = raw_assignments
     kept = a.where(a.student_id.isNotNull() & a.building_id.isNotNull() & a.room_number.isNotNull())
-    return kept.select(
+    # The key instant is computed in its own projection, so the key text reuses it.
+    typed = kept.select(
         a.student_id.cast("long").alias("student_id"),
         a.building_id.cast("long").alias("building_id"),
         a.room_number.cast("string").alias("room_number"),
-        room_key(a.building_id, a.room_number).alias("room_id"),
         a.assigned_at.cast("timestamp").alias("assigned_at"),
         a._ingested_at.cast("timestamp").alias("_ingested_at"),
-        assignment_key(a.student_id, a.building_id, a.room_number, a.assigned_at, a._ingested_at)
+        key_instant_micros(a.assigned_at, a._ingested_at).alias("_key_us"),
+    )
+    c = typed
+    return typed.select(
+        "student_id", "building_id", "room_number",
+        room_key(c.building_id, c.room_number).alias("room_id"),
+        "assigned_at", "_ingested_at",
+        assignment_key_from_micros(c.student_id, c.building_id, c.room_number, c._key_us)
         .alias("assignment_id"),
     )
 
