@@ -30,7 +30,7 @@ def null_profile(raw_tables: dict[str, DataFrame]) -> DataFrame:
     out = reduce(DataFrame.unionByName, parts)
     return out.select(
         "table_name", "column_name", F.col("row_count").cast("long"), F.col("null_rows").cast("long"),
-        (F.col("null_rows") / F.col("row_count")).alias("null_share"),
+        F.try_divide(F.col("null_rows"), F.col("row_count")).cast("double").alias("null_share"),
     )
 
 

@@ -129,3 +129,15 @@ def test_marts_are_ordered(spark, small_dir):
 def test_positive_capacity_flags(spark, bad):
     m = _models(spark, rooms=[(1, "A", bad, True, True, T0), (1, "B", None, True, True, T0)])
     assert checks.check_positive_capacity(m["stg_rooms"]).count() == 1
+
+
+def test_empty_tables_give_empty_models_and_one_kpi_row(spark):
+    from bedcount.operators import analyses, reports
+    raw = raw_tables(spark)
+    m = all_models(raw)
+    assert all(df.count() == 0 for df in m.values())
+    assert [tuple(r) for r in reports.executive_kpis(m["fct_building_availability"]).collect()] == [(None,) * 5]
+    profile = analyses.null_profile(raw.by_name()).collect()
+    assert len(profile) == 24 and all(r["null_share"] is None for r in profile)
+    assert reports.amenity_demand_supply(m["stg_students"], m["int_room_occupancy"], m["stg_buildings"]).count() == 16
+    assert analyses.occupancy_by_day(m["stg_assignments"]).count() == 0
