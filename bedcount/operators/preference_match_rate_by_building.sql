@@ -5,12 +5,11 @@ WITH per_assignment AS (
                 OR (coalesce(wants_kitchen, false) AND NOT coalesce(has_kitchen, false))
                 OR (coalesce(wants_private_bathroom, false) AND NOT coalesce(has_private_bathroom, false))) AS unmet
     FROM int_assignments_enhanced
-    WHERE assignment_id IS NOT NULL
     GROUP BY building_id, assignment_id
 ),
 per_building AS (
-    SELECT building_id, CAST(count(*) AS BIGINT) AS placements,
-           CAST(count(*) FILTER (WHERE unmet) AS BIGINT) AS unmet_placements
+    SELECT building_id, CAST(count(assignment_id) AS BIGINT) AS placements,
+           CAST(count(assignment_id) FILTER (WHERE unmet) AS BIGINT) AS unmet_placements
     FROM per_assignment GROUP BY building_id
 )
 SELECT building_id, placements, unmet_placements,

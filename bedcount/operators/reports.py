@@ -178,17 +178,18 @@ def preference_match_rate_by_building(enhanced: DataFrame) -> DataFrame:
     """Per building: placements, placements with an unmet want, and the share fully met.
 
     Rows are first reduced to one per (building, assignment) with "any row
-    unmet", so a repeated placement counts once.
+    unmet", so a repeated placement counts once.  A building whose rows all
+    lack an assignment key reports 0 placements and no rate.
     """
     unmet_any = None
     for name, _, _ in AMENITIES:
         term = F.col(f"unmet_{name}")
         unmet_any = term if unmet_any is None else unmet_any | term
     per_assignment = _unmet_flags(enhanced) \
-        .groupBy("building_id", "assignment_id").agg(F.bool_or(unmet_any).alias("unmet")) \
-        .where(F.col("assignment_id").isNotNull())
+        .groupBy("building_id", "assignment_id").agg(F.bool_or(unmet_any).alias("unmet"))
+    keyed = F.col("assignment_id").isNotNull()
     per_building = per_assignment.groupBy("building_id").agg(
-        F.count(F.lit(1)).alias("placements"), F.count_if("unmet").alias("unmet_placements"))
+        F.count_if(keyed).alias("placements"), F.count_if(keyed & F.col("unmet")).alias("unmet_placements"))
     return per_building.select(
         "building_id", "placements", "unmet_placements",
         percent(F.col("placements") - F.col("unmet_placements"), F.col("placements")).alias("met_rate"),

@@ -141,3 +141,13 @@ def test_empty_tables_give_empty_models_and_one_kpi_row(spark):
     assert len(profile) == 24 and all(r["null_share"] is None for r in profile)
     assert reports.amenity_demand_supply(m["stg_students"], m["int_room_occupancy"], m["stg_buildings"]).count() == 16
     assert analyses.occupancy_by_day(m["stg_assignments"]).count() == 0
+
+
+def test_match_rate_counts_only_keyed_placements(spark):
+    from bedcount.operators import reports
+    m = _models(spark, buildings=[(1, "B", "a", True, True, T0)], rooms=[(1, "A", 2, True, True, T0)],
+                students=[(1, "S", True, None, None, None, T0)],
+                assignments=[(1, 1, "A", None, None), (1, 2, "A", ts("2026-08-01 10:00:00"), T0)])
+    rows = {r["building_id"]: tuple(r)[1:] for r in
+            reports.preference_match_rate_by_building(m["int_assignments_enhanced"]).collect()}
+    assert rows == {1: (0, 0, None), 2: (1, 1, 0.0)}
