@@ -336,3 +336,15 @@ def approx_assignment_lag_quantiles(spark: SparkSession, data_dir: str) -> DataF
 def delivery_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered data line that a strict load would reject."""
     return delivery.malformed_lines(read_landing_lines(configure(spark), data_dir))
+
+
+# Current placements (latest per student).
+
+def current_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each student's latest placement."""
+    return analyses.current_placements(stg_assignments(spark, data_dir))
+
+
+def current_building_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students currently in, ever placed in, and moved away from each building."""
+    return analyses.current_building_occupancy(stg_assignments(spark, data_dir))

@@ -218,3 +218,38 @@ def buildings_without_rooms(stg_buildings: DataFrame, stg_rooms: DataFrame,
     return names.join(placements, "building_id", "left").select(
         "building_id", "building_names",
         F.coalesce(F.col("_placements"), F.lit(0)).cast("long").alias("placements"))
+
+
+def current_placements(stg_assignments: DataFrame) -> DataFrame:
+    """Each student's latest placement, since a move keeps the old row and adds a later one.
+
+    Latest means the greatest placement time; undated rows count only when a
+    student has no dated row, and ties go to the later load, then the larger
+    key.  Picked with ``max_by`` so the choice aggregates partially on every
+    partition: a student with very many rows never lands in one task whole.
+    """
+    order = F.struct(F.col("assigned_at").isNotNull().alias("dated"), "assigned_at", "_ingested_at",
+                     "assignment_id", "building_id", "room_id")
+    chosen = F.struct("building_id", "room_number", "room_id", "assigned_at", "assignment_id")
+    latest = stg_assignments.groupBy("student_id").agg(
+        F.max_by(chosen, order).alias("_latest"), F.count(F.lit(1)).alias("placement_rows"))
+    return latest.select(
+        "student_id", "_latest.building_id", "_latest.room_number", "_latest.room_id",
+        "_latest.assigned_at", "_latest.assignment_id", "placement_rows",
+    )
+
+
+def current_building_occupancy(stg_assignments: DataFrame) -> DataFrame:
+    """Per building: students whose latest placement is there, students ever placed there, and the difference.
+
+    The reference totals count every placement row as active; this view
+    separates students who have since moved elsewhere.
+    """
+    current = current_placements(stg_assignments).groupBy("building_id").agg(
+        F.count(F.lit(1)).alias("current_students"))
+    ever = stg_assignments.select("building_id", "student_id").distinct().groupBy("building_id").agg(
+        F.count(F.lit(1)).alias("ever_placed_students"))
+    joined = ever.join(current, "building_id", "left")
+    now = F.coalesce(F.col("current_students"), F.lit(0)).cast("long")
+    return joined.select("building_id", now.alias("current_students"), "ever_placed_students",
+                         (F.col("ever_placed_students") - now).alias("moved_away_students"))
