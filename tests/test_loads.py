@@ -95,3 +95,19 @@ def test_quarantine_load_splits_lines(spark, tmp_path):
     assert read_loaded(spark, root, "raw_buildings").count() == 4
     assert publish.read_current(spark, root, "quarantine").count() == 9
     assert read_loaded(spark, root, "raw_rooms").first()["room_number"] == "007"
+
+
+def test_line_numbering_across_file_splits(spark, tmp_path):
+    lines = [f"{i},name {i},addr,TRUE,FALSE,2026-12-02T02:00:00Z" for i in range(1, 400)]
+    _write(str(tmp_path), "raw_buildings", [GOOD[0]] + lines)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = read_delivery_lines(spark, str(tmp_path), "landing/*/*/*.csv")
+        assert df.rdd.getNumPartitions() > 5
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    numbered = sorted((r["line_no"], r["line"]) for r in rows)
+    assert [n for n, _ in numbered] == list(range(1, 401))
+    assert numbered[1][1].startswith("1,") and numbered[-1][1].startswith("399,")
