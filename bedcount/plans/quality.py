@@ -57,6 +57,32 @@ def _not_null_unit(model: str, columns: tuple[str, ...]) -> CheckUnit:
     return CheckUnit(names, build)
 
 
+def _model_unit(model: str, columns: tuple[str, ...], key: str) -> CheckUnit:
+    """Not-null and unique checks of one model from a single grouping by its key.
+
+    Null counts are summed over the key groups, so the model is read once
+    for both kinds of check; partial aggregation keeps a hot key cheap.
+    """
+    names = tuple((f"not_null:{model}.{c}", model) for c in columns) + ((f"unique:{model}.{key}", model),)
+
+    def build(spark, models):
+        groups = models[model].groupBy(key).agg(
+            F.count(F.lit(1)).alias("_rows"),
+            *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)])
+        totals = groups.agg(
+            *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(columns))],
+            F.count_if(F.col(key).isNotNull() & (F.col("_rows") > 1)).alias("_repeated"))
+        pairs = [F.struct(F.lit(f"not_null:{model}.{c}").alias("check_name"),
+                          F.coalesce(F.col(f"_null_{i}"), F.lit(0)).cast("long").alias("failures"))
+                 for i, c in enumerate(columns)]
+        pairs.append(F.struct(F.lit(f"unique:{model}.{key}").alias("check_name"),
+                              F.col("_repeated").cast("long").alias("failures")))
+        return totals.select(F.inline(F.array(*pairs))).select(
+            "check_name", F.lit(model).alias("model"), "failures")
+
+    return CheckUnit(names, build)
+
+
 def _unique_unit(model: str, column: str) -> CheckUnit:
     name = f"unique:{model}.{column}"
     return CheckUnit(((name, model),), lambda spark, m: _row(name, model, checks.repeated_values(model, m[model], column)))
@@ -84,9 +110,11 @@ def _column_types(spark: SparkSession, models: dict[str, DataFrame]) -> DataFram
 
 
 def suite() -> list[CheckUnit]:
-    """All 61 checks in report order."""
-    units = [_not_null_unit(m, cols) for m, cols in checks.NOT_NULL_COLUMNS.items()]
-    units += [_unique_unit(m, c) for m, c in checks.UNIQUE_COLUMNS]
+    """All 61 checks in report order: per model its not-null and unique checks, then the rest."""
+    unique = dict(checks.UNIQUE_COLUMNS)
+    units = [_model_unit(m, cols, unique[m]) if m in unique else _not_null_unit(m, cols)
+             for m, cols in checks.NOT_NULL_COLUMNS.items()]
+    units += [_unique_unit(m, c) for m, c in checks.UNIQUE_COLUMNS if m not in checks.NOT_NULL_COLUMNS]
     units += [_relationship_unit(*rel) for rel in checks.RELATIONSHIPS]
     named = [
         ("one_assignment_per_student", "stg_assignments",
