@@ -7,15 +7,25 @@ and conflicting source rows stay visible to the checks downstream.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bedcount.functions import blank_to_null, room_key
 from bedcount.functions.keys import assignment_key_from_micros, key_instant_micros
 
 
+def require_columns(df: DataFrame, *columns: str) -> DataFrame:
+    """Rows where every listed column is non-null (the staging key rule), silently dropping the rest."""
+    condition = None
+    for name in columns:
+        term = F.col(name).isNotNull()
+        condition = term if condition is None else condition & term
+    return df.where(condition)
+
+
 def stg_buildings(raw_buildings: DataFrame) -> DataFrame:
     """Buildings with an id; name and address trimmed, blank ones null."""
     b = raw_buildings
-    return b.where(b.building_id.isNotNull()).select(
+    return require_columns(b, "building_id").select(
         b.building_id.cast("long").alias("building_id"),
         blank_to_null(b["name"]).alias("building_name"),
         blank_to_null(b.address).alias("address"),
@@ -32,7 +42,7 @@ def stg_rooms(raw_rooms: DataFrame) -> DataFrame:
     different rooms.
     """
     r = raw_rooms
-    return r.where(r.building_id.isNotNull() & r.room_number.isNotNull()).select(
+    return require_columns(r, "building_id", "room_number").select(
         r.building_id.cast("long").alias("building_id"),
         r.room_number.cast("string").alias("room_number"),
         room_key(r.building_id, r.room_number).alias("room_id"),
@@ -46,7 +56,7 @@ def stg_rooms(raw_rooms: DataFrame) -> DataFrame:
 def stg_students(raw_students: DataFrame) -> DataFrame:
     """Students with an id; name trimmed, blank names null; preferences as delivered."""
     s = raw_students
-    return s.where(s.student_id.isNotNull()).select(
+    return require_columns(s, "student_id").select(
         s.student_id.cast("long").alias("student_id"),
         blank_to_null(s["name"]).alias("student_name"),
         s.wants_ac.cast("boolean").alias("wants_ac"),
@@ -60,7 +70,7 @@ def stg_students(raw_students: DataFrame) -> DataFrame:
 def stg_assignments(raw_assignments: DataFrame) -> DataFrame:
     """Placements with a student, building and room number, plus room and assignment keys."""
     a = raw_assignments
-    kept = a.where(a.student_id.isNotNull() & a.building_id.isNotNull() & a.room_number.isNotNull())
+    kept = require_columns(a, "student_id", "building_id", "room_number")
     # The key instant is computed in its own projection, so the key text reuses it.
     typed = kept.select(
         a.student_id.cast("long").alias("student_id"),
