@@ -1,0 +1,57 @@
+"""Joining a large table to a lookup table whose keys may be very uneven.
+
+A lookup table (one or a few rows per key, such as buildings) is broadcast
+only after counting it against a row limit, so the broadcast has a checked
+size.  Beyond the limit the join is shuffled, and keys that hold more than an
+average partition's share of the large side are salted: their large-side rows
+are spread over several buckets and their lookup rows are copied to each
+bucket, so a key holding a third of all rows is split over many tasks.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_ROW_LIMIT = 1_000_000
+MAX_SALT_BUCKETS = 4096
+
+
+def hot_keys(large: DataFrame, key: str, partitions: int, max_buckets: int = MAX_SALT_BUCKETS) -> DataFrame:
+    """(key, _buckets) for keys with more rows than an average partition would hold.
+
+    At most ``partitions`` keys can exceed that share, so the result has a
+    proven size bound and may be broadcast.  Each hot key gets enough buckets
+    to bring its share down to about one partition.
+    """
+    counts = large.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    share = counts.select(F.sum("_n")).scalar() / F.lit(partitions)
+    return counts.where(F.col("_n") > share).select(
+        key, F.least(F.ceil(F.col("_n") / share), F.lit(max_buckets)).cast("int").alias("_buckets"))
+
+
+def salted_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                partitions: int | None = None) -> DataFrame:
+    """Shuffle join on ``key`` with hot keys of ``large`` split over several buckets."""
+    spark = large.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = F.broadcast(hot_keys(large, key, parts))
+    salted_large = large.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_buckets").isNotNull(),
+                        F.floor(F.rand(17) * F.col("_buckets")).cast("int")).otherwise(F.lit(0))
+    ).drop("_buckets")
+    copies = F.sequence(F.lit(0), F.coalesce(F.col("_buckets"), F.lit(1)) - 1)
+    salted_lookup = lookup.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_buckets")
+    return salted_large.join(salted_lookup, [key, "_salt"], how).drop("_salt")
+
+
+def lookup_join(large: DataFrame, lookup: DataFrame, key: str, how: str = "left",
+                broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join ``large`` to ``lookup`` on ``key``: broadcast when the lookup is small, else salt hot keys.
+
+    The lookup side is counted first (one small action) and broadcast only
+    when it has at most ``broadcast_rows`` rows.
+    """
+    if lookup.count() <= broadcast_rows:
+        return large.join(F.broadcast(lookup), key, how)
+    return salted_join(large, lookup, key, how)

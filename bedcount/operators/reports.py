@@ -40,11 +40,11 @@ def capacity_split_by_building(availability: DataFrame) -> DataFrame:
 def building_rate_comparison(availability: DataFrame) -> DataFrame:
     """Each building's rate beside the overall rate and the gap, fullest first.
 
-    The overall rate is a single row; it is attached with a one-row
-    broadcast, the only join whose size is fixed by construction.
+    The overall rate is a scalar subquery over the same buildings, computed
+    once and attached to every row without a join.
     """
-    overall = executive_kpis(availability).select(F.col("occupancy_rate").alias("overall_rate"))
-    joined = availability.select(*BUILDING_KEYS, "building_occupancy_rate").crossJoin(F.broadcast(overall))
+    overall = executive_kpis(availability).select("occupancy_rate").scalar()
+    joined = availability.select(*BUILDING_KEYS, "building_occupancy_rate", overall.alias("overall_rate"))
     return fullest_first(joined.select(
         *BUILDING_KEYS, "building_occupancy_rate", "overall_rate",
         F.round(F.col("building_occupancy_rate") - F.col("overall_rate"), 2).alias("rate_gap"),

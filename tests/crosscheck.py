@@ -19,6 +19,10 @@ def duckdb_rows(data_dir: str, name: str) -> tuple[list[str], list[tuple]]:
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         path = os.path.join(data_dir, f"{table}.parquet")
+        if os.path.isdir(path):
+            path = os.path.join(path, "*.parquet")
+        elif not os.path.exists(path):
+            continue
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(duckdb_sql(name))
     columns = [d[0] for d in cur.description]
