@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from bedcount.plans.models import CORE_MODELS, INTERMEDIATE_MODELS, MART_MODELS, core_models, mart_models
 from bedcount.sources import publish
 from bedcount.sources.raw import RawTables
+from bedcount.storage import run_concurrently
 
 
 def row_counts(models: dict[str, DataFrame], names) -> DataFrame:
@@ -39,8 +40,9 @@ def build_core_layers(raw: RawTables, root: str, version: str) -> dict[str, Data
     the same tables.
     """
     models = core_models(raw)
-    for name in INTERMEDIATE_MODELS:
-        models[name] = publish.write_table(models[name], root, version, name)
+    stored = run_concurrently(*[(lambda n: lambda: publish.write_table(models[n], root, version, n))(n)
+                                for n in INTERMEDIATE_MODELS])
+    models.update(zip(INTERMEDIATE_MODELS, stored))
     expose(models)
     return models
 

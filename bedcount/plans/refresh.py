@@ -9,6 +9,8 @@ files and gives the same rows.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,7 @@ from bedcount.sources.loads import (
     stage_records,
 )
 from bedcount.sources.raw import RAW_TABLES, RawTables
+from bedcount.storage import run_concurrently
 
 REFRESH_SCHEMA = T.StructType([
     T.StructField("model", T.StringType()),
@@ -42,10 +45,10 @@ REFRESH_SCHEMA = T.StructType([
 def _load_all(spark: SparkSession, base: str, root: str, version: str,
               pattern: str) -> RawTables | None:
     lines = numbered_lines(spark, base, pattern, root, version)
-    for table in RAW_TABLES:
-        stage_records(lines, table, root, version)
-        if rejected_records(spark, root, version, table).limit(1).count():
-            return None
+    run_concurrently(*[(lambda t: lambda: stage_records(lines, t, root, version))(t) for t in RAW_TABLES])
+    rejected = [rejected_records(spark, root, version, t).select("line_no") for t in RAW_TABLES]
+    if reduce(DataFrame.unionByName, rejected).limit(1).count():
+        return None
     return RawTables(*(accepted_records(spark, root, version, t) for t in RAW_TABLES))
 
 
@@ -62,13 +65,19 @@ def gated_refresh(spark: SparkSession, base: str, root: str,
     if raw is None:
         return spark.createDataFrame([], REFRESH_SCHEMA)
     core = build_core_layers(raw, root, version)
-    counts = [(r["model"], r["row_count"]) for r in core_row_counts(core).collect()]
     passed = not column_type_mismatches(core)
-    if passed:
-        marts = build_mart_layers(core)
-        counts += [(r["model"], r["row_count"]) for r in mart_row_counts(marts).collect()]
-        report = quality_report(spark, {**core, **marts})
-        passed = report.where(~F.col("passed")).limit(1).count() == 0
+    if not passed:
+        counts = [(r["model"], r["row_count"]) for r in core_row_counts(core).collect()]
+        return spark.createDataFrame([(m, c, False) for m, c in counts], REFRESH_SCHEMA)
+    marts = build_mart_layers(core)
+    report = quality_report(spark, {**core, **marts})
+    core_counts, mart_counts, failing = run_concurrently(
+        lambda: core_row_counts(core).collect(),
+        lambda: mart_row_counts(marts).collect(),
+        lambda: report.where(~F.col("passed")).limit(1).count(),
+    )
+    counts = [(r["model"], r["row_count"]) for r in core_counts + mart_counts]
+    passed = failing == 0
     if passed:
         publish.publish(spark, root, version)
     return spark.createDataFrame([(m, c, passed) for m, c in counts], REFRESH_SCHEMA)

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from bedcount.sources import publish
 from bedcount.sources.delivery import data_lines, parse_records, read_delivery_lines, table_of
 from bedcount.sources.raw import RAW_SCHEMAS, RAW_TABLES
+from bedcount.storage import run_concurrently
 
 DELIVERY_PATTERN = "landing/*/{table}/*.csv"
 
@@ -127,8 +128,7 @@ def quarantine_load(spark: SparkSession, base: str, root: str,
     """
     version = publish.new_version()
     lines = numbered_lines(spark, base, pattern, root, version)
-    for table in RAW_TABLES:
-        stage_records(lines, table, root, version)
+    run_concurrently(*[(lambda t: lambda: stage_records(lines, t, root, version))(t) for t in RAW_TABLES])
     # Lines outside the four table folders cannot be typed; they are quarantined too.
     others = data_lines(lines).where(~F.col("table_name").isin(*RAW_TABLES)).select(
         "file_name", "line_no", "line")

@@ -38,3 +38,28 @@ def new_version_id() -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/bedcount/{job}/{new_version_id()}"
+
+
+def run_concurrently(*steps):
+    """Run independent Spark actions from separate threads and return their results in order.
+
+    Spark schedules jobs from several threads side by side, so small
+    independent writes (one per table) share the cluster instead of queueing.
+    The first failure is raised after all steps have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(steps) <= 1:
+        return [step() for step in steps]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        results, error = [], None
+        for future in futures:
+            try:
+                results.append(future.result())
+            except Exception as exc:
+                error = error or exc
+                results.append(None)
+    if error is not None:
+        raise error
+    return results
