@@ -348,3 +348,10 @@ def current_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_building_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students currently in, ever placed in, and moved away from each building."""
     return analyses.current_building_occupancy(stg_assignments(spark, data_dir))
+
+
+def waiting_list_by_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unplaced students per amenity combination, beside the free beds that satisfy it."""
+    core = core_models(_raw(spark, data_dir))
+    return reports.waiting_list_by_preference(core["stg_students"], core["int_room_occupancy"],
+                                              core["stg_buildings"], core["stg_assignments"])

@@ -224,3 +224,29 @@ def amenity_demand_supply(stg_students: DataFrame, occupancy: DataFrame,
         F.coalesce(F.col("students"), F.lit(0)).cast("long").alias("students"),
         F.coalesce(F.col("free_beds"), F.lit(0)).cast("long").alias("free_beds"),
     )
+
+
+def waiting_list_by_preference(stg_students: DataFrame, occupancy: DataFrame, stg_buildings: DataFrame,
+                               stg_assignments: DataFrame) -> DataFrame:
+    """The waiting list by amenity combination, beside the open rooms and free beds that satisfy it.
+
+    For each of the 16 combinations of wanted amenities (nulls read as not
+    wanted): distinct unplaced students wanting exactly that, and the open
+    rooms and free beds offering at least it.  ``matching_free_beds - waiting_students``
+    shows where demand outruns supply.  Both sides are reduced to at most 16
+    rows before they meet.
+    """
+    spark = stg_students.sparkSession
+    unplaced = student_wants(stg_students).join(stg_assignments.select("student_id"), "student_id", "left_anti")
+    waiting = unplaced.select("student_id", "demand").distinct().groupBy("demand").agg(
+        F.count(F.lit(1)).alias("waiting_students"))
+    supply = matches_by_demand(open_room_supply(occupancy, stg_buildings))
+    masks = spark.range(16).select(F.col("id").cast("int").alias("demand"))
+    combined = masks.join(F.broadcast(waiting), "demand", "left").join(F.broadcast(supply), "demand", "left")
+    return combined.select(
+        *[((F.col("demand").bitwiseAND(bit)) != 0).alias(name)
+          for bit, name in ((8, "wants_ac"), (4, "wants_dining"), (2, "wants_kitchen"), (1, "wants_private_bathroom"))],
+        F.coalesce(F.col("waiting_students"), F.lit(0)).cast("long").alias("waiting_students"),
+        F.coalesce(F.col("matching_rooms"), F.lit(0)).cast("long").alias("matching_rooms"),
+        F.coalesce(F.col("matching_free_beds"), F.lit(0)).cast("long").alias("matching_free_beds"),
+    )
