@@ -51,13 +51,11 @@ def test_strict_load_types_fields(spark, tmp_path):
     _write(str(tmp_path / "in"), "raw_buildings", GOOD, crlf=True)
     df = load_raw_table(spark, str(tmp_path / "in"), "raw_buildings", str(tmp_path / "wh"))
     rows = sorted(df.collect(), key=lambda r: r["building_id"])
-    utc = dt.timezone.utc
     assert [tuple(r) for r in rows] == [
         (7, "Hall, North", '1 "Main" St', True, False, dt.datetime(2026, 12, 2, 2, 0)),
         (8, " Padded ", None, True, None, dt.datetime(2026, 12, 2, 2, 0, 0, 123456)),
         (9, "", "  ", False, True, dt.datetime(2026, 12, 2, 2, 0, 0, 500000)),
     ]
-    assert utc
 
 
 @pytest.mark.parametrize("bad", BAD)
