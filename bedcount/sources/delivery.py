@@ -146,9 +146,13 @@ def read_delivery_lines(spark: SparkSession, base: str, pattern: str) -> DataFra
 
     ``file_name`` is the path relative to ``base``.  Lines are split on LF
     only, so a carriage return stays for the parser to judge.  Numbering is
-    distributed: each file split counts its lines, a window over the (small)
-    per-split table turns counts into offsets, and a join adds the offset to
-    each line's position within its split.
+    distributed: each file split counts its lines, a window over the
+    per-split table (one row per split, partitioned by file) turns counts into
+    offsets, and a join adds the offset to each line's position within its
+    split.  The per-split table is broadcast by adaptive execution when its
+    measured size is small and shuffle-joined otherwise.  The row ids are
+    stable for a given file listing, and callers store the numbered lines
+    once, so every later pass sees the same numbers.
     """
     base = base.rstrip("/")
     base_path = urlparse(base).path if "://" in base or base.startswith("file:") else base
