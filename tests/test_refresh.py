@@ -77,3 +77,22 @@ def test_snapshot_history_replaces_only_its_date(spark, small_dir, tmp_path):
     n = availability.count()
     assert len(rows) == 2 * n
     assert sorted({str(r["snapshot_date"]) for r in rows}) == ["2026-12-01", "2026-12-02"]
+
+
+def test_rerun_after_a_stop_midway(spark, tmp_path):
+    from bedcount.plans import refresh as refresh_module
+    from bedcount.plans.layers import build_core_layers
+
+    _delivery(str(tmp_path / "in"), CLEAN)
+    root = str(tmp_path / "wh")
+    # A run that stopped after building the core layers: its version is never published.
+    version = publish.new_version()
+    raw = refresh_module._load_all(spark, str(tmp_path / "in"), root, version,
+                                   refresh_module.DELIVERY_PATTERN.format(table="*"))
+    build_core_layers(raw, root, version)
+    assert publish.current_version(spark, root) is None
+    rows = sorted(tuple(r) for r in gated_refresh(spark, str(tmp_path / "in"), root).collect())
+    assert all(r[2] for r in rows)
+    assert publish.current_version(spark, root) != version
+    fresh = sorted(tuple(r) for r in gated_refresh(spark, str(tmp_path / "in"), str(tmp_path / "other")).collect())
+    assert rows == fresh
