@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from bedcount import jobs
@@ -54,3 +56,14 @@ def test_availability_stream_matches_batch(spark, small_dir, tmp_path):
     _run_in_two_parts(spark, small_dir, tmp_path, lambda src: availability.start(
         spark, src, rooms, buildings, out, str(tmp_path / "work"), max_files_per_trigger=1))
     _same(availability.current(spark, out), jobs.fct_building_availability(spark, small_dir))
+
+
+def test_availability_stream_with_frequent_log_folding(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(availability, "COMPACT_EVERY", 2)
+    out = str(tmp_path / "result")
+    rooms = staging.stg_rooms(read_raw(spark, small_dir, "raw_rooms"))
+    buildings = staging.stg_buildings(read_raw(spark, small_dir, "raw_buildings"))
+    _run_in_two_parts(spark, small_dir, tmp_path, lambda src: availability.start(
+        spark, src, rooms, buildings, out, str(tmp_path / "work"), max_files_per_trigger=1))
+    _same(availability.current(spark, out), jobs.fct_building_availability(spark, small_dir))
+    assert os.path.isdir(str(tmp_path / "work" / "room_snapshot" / "upto=1"))
