@@ -40,7 +40,8 @@ def start(spark: SparkSession, source_path: str, result_path: str, checkpoint: s
     """Start maintaining the daily activity under ``result_path``."""
     updates = activity_updates(staged_assignment_stream(spark, source_path, max_files_per_trigger))
     writer = updates.writeStream.foreachBatch(
-        lambda rows, batch_id: changelog.write_batch(rows.select(*COLUMNS), result_path, batch_id))
+        lambda rows, batch_id: changelog.write_batch(rows.select(*COLUMNS), result_path, batch_id,
+                                                   KEYS, COLUMNS))
     return run(writer, checkpoint, available_now)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bedcount import jobs
 from bedcount.operators import staging
 from bedcount.sources.raw import read_raw
-from bedcount.streaming import activity, availability, occupancy
+from bedcount.streaming import activity, availability, changelog, occupancy
 
 
 def _arrivals(spark, data_dir, source, parts=4):
@@ -59,11 +59,20 @@ def test_availability_stream_matches_batch(spark, small_dir, tmp_path):
 
 
 def test_availability_stream_with_frequent_log_folding(spark, small_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(availability, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 2)
     out = str(tmp_path / "result")
     rooms = staging.stg_rooms(read_raw(spark, small_dir, "raw_rooms"))
     buildings = staging.stg_buildings(read_raw(spark, small_dir, "raw_buildings"))
     _run_in_two_parts(spark, small_dir, tmp_path, lambda src: availability.start(
         spark, src, rooms, buildings, out, str(tmp_path / "work"), max_files_per_trigger=1))
     _same(availability.current(spark, out), jobs.fct_building_availability(spark, small_dir))
-    assert os.path.isdir(str(tmp_path / "work" / "room_snapshot" / "upto=1"))
+    assert os.path.isdir(str(tmp_path / "work" / "room_log_folded" / "upto=1"))
+    assert os.path.isdir(str(tmp_path / "result_folded" / "upto=3"))
+
+
+def test_activity_stream_with_frequent_folding(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 3)
+    out = str(tmp_path / "result")
+    _run_in_two_parts(spark, small_dir, tmp_path, lambda src: activity.start(
+        spark, src, out, str(tmp_path / "ckpt"), max_files_per_trigger=1))
+    _same(activity.current(spark, out), jobs.fct_assignment_activity_daily(spark, small_dir))
