@@ -355,3 +355,8 @@ def waiting_list_by_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     core = core_models(_raw(spark, data_dir))
     return reports.waiting_list_by_preference(core["stg_students"], core["int_room_occupancy"],
                                               core["stg_buildings"], core["stg_assignments"])
+
+
+def student_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students whose latest placement is in another room than their first."""
+    return analyses.student_moves(stg_assignments(spark, data_dir))

@@ -253,3 +253,27 @@ def current_building_occupancy(stg_assignments: DataFrame) -> DataFrame:
     now = F.coalesce(F.col("current_students"), F.lit(0)).cast("long")
     return joined.select("building_id", now.alias("current_students"), "ever_placed_students",
                          (F.col("ever_placed_students") - now).alias("moved_away_students"))
+
+
+def student_moves(stg_assignments: DataFrame) -> DataFrame:
+    """Students whose latest dated placement is in another room than their first one.
+
+    First and latest are picked per student with ``min_by`` / ``max_by`` over
+    the placement time (ties: later load, then larger key and room), so the
+    work aggregates partially and a student with very many rows is never
+    gathered in one task.  Undated rows are left out: a move needs a time.
+    """
+    dated = stg_assignments.where(F.col("assigned_at").isNotNull())
+    order = F.struct("assigned_at", "_ingested_at", "assignment_id", "building_id", "room_id")
+    place = F.struct("building_id", "room_id", "assigned_at")
+    per_student = dated.groupBy("student_id").agg(
+        F.min_by(place, order).alias("_first"), F.max_by(place, order).alias("_last"),
+        F.count_distinct("room_id").alias("rooms"))
+    return per_student.where(F.col("_first.room_id") != F.col("_last.room_id")).select(
+        "student_id",
+        F.col("_first.building_id").alias("from_building_id"), F.col("_first.room_id").alias("from_room_id"),
+        F.col("_first.assigned_at").alias("first_assigned_at"),
+        F.col("_last.building_id").alias("to_building_id"), F.col("_last.room_id").alias("to_room_id"),
+        F.col("_last.assigned_at").alias("moved_at"),
+        "rooms",
+    )
