@@ -98,16 +98,3 @@ def stage_all(raw) -> dict[str, DataFrame]:
         "stg_students": stg_students(raw.students),
         "stg_assignments": stg_assignments(raw.assignments),
     }
-
-
-# Columns of each staging model, in order.
-STAGING_COLUMNS = {
-    "stg_buildings": ["building_id", "building_name", "address", "has_ac", "has_dining", "_ingested_at"],
-    "stg_rooms": ["building_id", "room_number", "room_id", "num_beds", "has_private_bathroom",
-                  "has_kitchen", "_ingested_at"],
-    "stg_students": ["student_id", "student_name", "wants_ac", "wants_dining", "wants_kitchen",
-                     "wants_private_bathroom", "_ingested_at"],
-    "stg_assignments": ["student_id", "building_id", "room_number", "room_id", "assigned_at",
-                        "_ingested_at", "assignment_id"],
-}
-

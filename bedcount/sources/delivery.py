@@ -26,17 +26,6 @@ from bedcount.sources.raw import RAW_SCHEMAS, RAW_TABLES
 # One CSV field: wholly quoted with doubled inner quotes, or unquoted without quotes or commas.
 _FIELD = r'("(?:[^"]|"")*+"|[^",]*+)'
 
-LINE_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("line", T.StringType()),
-])
-
-
-def record_pattern(n_fields: int) -> str:
-    """Regular expression of a whole record with ``n_fields`` captured fields."""
-    return "^" + ",".join([_FIELD] * n_fields) + r"\z"
-
 
 def clean_line(line: Column) -> Column:
     """The line without one leading byte-order mark and one trailing carriage return."""
