@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     q = sub.add_parser("query", help="run one query over a folder of raw tables")
     q.add_argument("name", choices=_queries())
     q.add_argument("data_dir")
-    q.add_argument("--output", help="write the result as parquet here instead of showing it")
+    q.add_argument("--output", help="write the result as parquet to this new folder instead of showing it")
     ld = sub.add_parser("load", help="strictly load one raw table from a CSV delivery")
     ld.add_argument("table")
     ld.add_argument("delivery")
@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "query":
         result = getattr(jobs, args.name)(spark, args.data_dir)
         if args.output:
-            result.write.mode("overwrite").parquet(args.output)
+            result.write.mode("errorifexists").parquet(args.output)
         else:
             result.show(50, truncate=False)
         return 0

@@ -8,23 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcount.operators.marts import AVAILABILITY_COLUMNS
+from bedcount.storage import new_version_id
 
 
 def store_snapshot(availability: DataFrame, history_path: str, snapshot_date: dt.date | str) -> None:
     """Store ``availability`` as the snapshot of ``snapshot_date``.
 
-    The history is partitioned by snapshot date and written with dynamic
-    partition overwrite: a rerun of a date replaces only that date's folder,
-    other dates are untouched, and a run that fails before its commit leaves
-    the history as it was.
+    The history is partitioned by snapshot date, and every run writes its
+    own folder inside that date (``snapshot_date=D/run=<version>``); readers
+    take the newest run of each date.  So a rerun of a date replaces only that
+    date, other dates are untouched, a run that fails before its commit
+    leaves the history as it was, and nothing is ever deleted.
     """
     day = dt.date.fromisoformat(str(snapshot_date))
-    dated = availability.select(F.lit(day).alias("snapshot_date"), *AVAILABILITY_COLUMNS)
-    (dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(history_path))
+    path = f"{history_path.rstrip('/')}/snapshot_date={day.isoformat()}/run={new_version_id()}"
+    availability.select(*AVAILABILITY_COLUMNS).write.mode("errorifexists").parquet(path)
 
 
 def read_history(spark: SparkSession, history_path: str) -> DataFrame:
-    """The whole history table, snapshot date first."""
+    """The whole history table, snapshot date first: the newest run of every date."""
     df = spark.read.option("basePath", history_path).parquet(history_path)
-    return df.select(F.col("snapshot_date").cast("date").alias("snapshot_date"), *AVAILABILITY_COLUMNS)
+    # One row per stored date (a calendar-bounded table): the newest run of it.
+    newest = df.select("snapshot_date", "run").distinct().groupBy("snapshot_date").agg(F.max("run").alias("run"))
+    current = df.join(F.broadcast(newest), ["snapshot_date", "run"], "left_semi")
+    return current.select(F.col("snapshot_date").cast("date").alias("snapshot_date"), *AVAILABILITY_COLUMNS)

@@ -31,9 +31,9 @@ def new_version() -> str:
 
 
 def write_table(df: DataFrame, root: str, version: str, table: str) -> DataFrame:
-    """Write ``df`` as ``table`` of an unpublished version and return it read back."""
+    """Write ``df`` as ``table`` of a new, unpublished version (never over existing data) and read it back."""
     path = version_path(root, version, table)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -42,7 +42,7 @@ def publish(spark: SparkSession, root: str, version: str) -> None:
     marker = spark.range(1).select(
         F.lit(version).alias("version"), F.current_timestamp().alias("published_at")
     )
-    marker.coalesce(1).write.mode("overwrite").parquet(f"{root.rstrip('/')}/_published/v={version}")
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{root.rstrip('/')}/_published/v={version}")
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
