@@ -16,3 +16,11 @@ def test_refresh_and_check(spark, tmp_path):
     _delivery(str(tmp_path / "in"), CLEAN)
     assert main(["refresh", str(tmp_path / "in"), str(tmp_path / "wh")]) == 0
     assert main(["check", str(tmp_path / "wh"), "--model", "stg_rooms"]) == 0
+
+
+def test_load_refuses_malformed_delivery(spark, tmp_path):
+    from tests.test_loads import BAD, GOOD, _write
+    _write(str(tmp_path / "in"), "raw_buildings", GOOD + BAD[:1])
+    assert main(["load", "raw_buildings", str(tmp_path / "in"), str(tmp_path / "wh")]) == 2
+    _write(str(tmp_path / "ok"), "raw_buildings", GOOD)
+    assert main(["load", "raw_buildings", str(tmp_path / "ok"), str(tmp_path / "wh")]) == 0
