@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedcount.operators import analyses, approx, checks, marts, reports, staging
+from bedcount.operators import analyses, approx, checks, intermediate, marts, reports, staging
 from bedcount.plans import layers, quality
 from bedcount.plans.models import all_models, core_models
 from bedcount.session import configure
@@ -54,14 +54,15 @@ def int_assignments_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def int_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupants, free beds and occupancy rate per room version."""
-    return core_models(_raw(spark, data_dir))["int_room_occupancy"]
+    s = staging.stage_all(_raw(spark, data_dir))
+    return intermediate.int_room_occupancy(s["stg_rooms"], s["stg_buildings"], s["stg_assignments"])
 
 
 # Marts.
 
 def fct_building_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Beds, occupants and free beds per building, fullest first."""
-    return all_models(_raw(spark, data_dir))["fct_building_availability"]
+    return marts.fct_building_availability(int_room_occupancy(spark, data_dir))
 
 
 def fct_student_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports.
 
 def _availability(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.building_totals(core_models(_raw(spark, data_dir))["int_room_occupancy"])
+    return marts.building_totals(int_room_occupancy(spark, data_dir))
 
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,9 +200,9 @@ def rooms_with_free_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rooms_matching_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per student, open rooms and free beds that meet every preference."""
-    core = core_models(_raw(spark, data_dir))
-    return reports.rooms_matching_preferences(core["stg_students"], core["int_room_occupancy"],
-                                              core["stg_buildings"])
+    s = staging.stage_all(_raw(spark, data_dir))
+    occupancy = intermediate.int_room_occupancy(s["stg_rooms"], s["stg_buildings"], s["stg_assignments"])
+    return reports.rooms_matching_preferences(s["stg_students"], occupancy, s["stg_buildings"])
 
 
 def unplaced_student_options(spark: SparkSession, data_dir: str) -> DataFrame:
