@@ -76,3 +76,16 @@ def test_activity_stream_with_frequent_folding(spark, small_dir, tmp_path, monke
     _run_in_two_parts(spark, small_dir, tmp_path, lambda src: activity.start(
         spark, src, out, str(tmp_path / "ckpt"), max_files_per_trigger=1))
     _same(activity.current(spark, out), jobs.fct_assignment_activity_daily(spark, small_dir))
+
+
+def test_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 2)
+    log = str(tmp_path / "log")
+    first = spark.createDataFrame([("r1", 1), ("r2", 2)], "room_id string, occupants long")
+    second = spark.createDataFrame([("r1", 3)], "room_id string, occupants long")
+    changelog.write_batch(first, log, 0, ["room_id"], ["room_id", "occupants"])
+    changelog.write_batch(first, log, 0, ["room_id"], ["room_id", "occupants"])  # the same batch replayed
+    changelog.write_batch(second, log, 1, ["room_id"], ["room_id", "occupants"])
+    changelog.write_batch(second, log, 1, ["room_id"], ["room_id", "occupants"])  # replayed, folds again
+    current = sorted(tuple(r) for r in changelog.read_latest(spark, log, ["room_id"], ["room_id", "occupants"]).collect())
+    assert current == [("r1", 3), ("r2", 2)]
