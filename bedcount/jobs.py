@@ -361,3 +361,8 @@ def waiting_list_by_preference(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students whose latest placement is in another room than their first."""
     return analyses.student_moves(stg_assignments(spark, data_dir))
+
+
+def building_amenity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building: rows, versions and the resolved A/C and dining flags."""
+    return analyses.building_amenity_profile(stg_buildings(spark, data_dir))

@@ -277,3 +277,22 @@ def student_moves(stg_assignments: DataFrame) -> DataFrame:
         F.col("_last.assigned_at").alias("moved_at"),
         "rooms",
     )
+
+
+def building_amenity_profile(stg_buildings: DataFrame) -> DataFrame:
+    """Per building: staged rows, distinct versions, and the A/C and dining flags as resolved.
+
+    Repeated building rows can disagree; room matching treats a building as
+    having an amenity when any of its rows says so.  This view shows that
+    resolution beside how many distinct (name, address, A/C, dining) versions
+    the building has, nulls equal.
+    """
+    versions = stg_buildings.select("building_id", "building_name", "address", "has_ac", "has_dining") \
+        .groupBy("building_id", "building_name", "address", "has_ac", "has_dining").agg(
+            F.count(F.lit(1)).alias("_rows"))
+    return versions.groupBy("building_id").agg(
+        F.sum("_rows").cast("long").alias("staged_rows"),
+        F.count(F.lit(1)).alias("versions"),
+        F.coalesce(F.bool_or(F.col("has_ac")), F.lit(False)).alias("resolved_ac"),
+        F.coalesce(F.bool_or(F.col("has_dining")), F.lit(False)).alias("resolved_dining"),
+    )
