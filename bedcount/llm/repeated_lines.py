@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcount.llm.tables import RunFolder, read_table
-from bedcount.llm.textblocks import WordTable, blocks, hash_spans, mix
+from bedcount.llm.textblocks import WordTable, blocks, mix
 
 PASSAGE_WORDS = 40
 #: A chunk ends after a short line in one of so many cases.
@@ -40,7 +40,11 @@ def chunks(texts: pa.Array) -> dict[str, np.ndarray]:
     end = np.sort(np.concatenate([newline, offsets[1:]]))
     row = np.sort(np.concatenate([np.arange(len(texts)), np.searchsorted(offsets, newline, "right") - 1]))
     long = np.searchsorted(words.start, end) - np.searchsorted(words.start, start) >= PASSAGE_WORDS
-    line = hash_spans(raw, start, end)
+    # A line's hash covers its words and their places; the bytes are compared later on.
+    of_line = np.searchsorted(start, words.start, "right") - 1
+    term = mix(words.hashes() + mix((words.start - start[of_line]).astype(np.uint64)))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(term, dtype=np.uint64)])
+    line = mix(np.diff(total[np.searchsorted(words.start, np.append(start, len(raw)))]) + (end - start).astype(np.uint64))
 
     # A chunk ends after line i if it is a passage or the next one is, if the text ends, or by the rolling hash.
     rolling, follows = line.copy(), np.flatnonzero(row[1:] == row[:-1]) + 1
@@ -51,12 +55,14 @@ def chunks(texts: pa.Array) -> dict[str, np.ndarray]:
     stop = np.flatnonzero(last)
     begin = np.concatenate([[0], stop[:-1] + 1])
     first, final = start[begin], end[stop]
+    place = mix(line + (start - np.repeat(first, stop - begin + 1)).astype(np.uint64))
+    whole = np.add.reduceat(place, begin) if len(begin) else place
     filled = np.searchsorted(words.start, final) > np.searchsorted(words.start, first)
     begin, stop, first, final = begin[filled], stop[filled], first[filled], final[filled]
     row = row[begin]
     points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     after = np.minimum(final + 1, offsets[row + 1])
-    return {"row": row, "start": first, "end": final, "raw": raw, "hash": hash_spans(raw, first, final).view(np.int64),
+    return {"row": row, "start": first, "end": final, "raw": raw, "hash": mix(whole[filled]).view(np.int64),
             "first_char": points[first] - points[offsets[row]], "n_chars": points[after] - points[first],
             "alone": (begin == stop) & ~long[begin]}
 

@@ -9,6 +9,7 @@ known already, and finding them takes a few numpy operations per block.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ MEMORY = 3_000_000
 #: White space other than space and \t \n \v \f \r; texts that hold any are encoded as a whole.
 OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 _SEPARATOR = "\n\x01\n"
+_NOT_SIMPLE = re.compile(r"[\t-\r\x01]|  | $")
 _ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
 _MARK = IS_WORD_BYTE & ~_ALNUM & (np.arange(256) < 128) & (np.arange(256) != ord("'"))
 
@@ -63,8 +65,7 @@ class TextEncoder:
     def _encode_units(self, units: list[str]) -> list[np.ndarray]:
         """Ids of each unit.  Units without inner white space share calls, kept apart by a separator."""
         out: list = [None] * len(units)
-        simple = [i for i, u in enumerate(units) if "\x01" not in u and not any(c in u for c in "\t\n\v\f\r") and "  " not in u
-                  and u != " "]
+        simple = [i for i, u in enumerate(units) if not _NOT_SIMPLE.search(u)]
         marker = len(self.separator)
         for low in range(0, len(simple), 500):
             group = simple[low:low + 500]
