@@ -4,7 +4,7 @@ from bedcount.functions.amenities import AMENITIES, amenity_mask, lacks_wanted_a
 from bedcount.functions.keys import assignment_key, instant_text, room_key
 from bedcount.functions.numeric import percent
 from bedcount.functions.text import WHITESPACE, blank_to_null, normal_room_number, strip_whitespace
-from bedcount.functions.time import utc_date
+from bedcount.functions.time import utc_date, whole_days
 
 __all__ = [
     "AMENITIES",
@@ -19,4 +19,5 @@ __all__ = [
     "room_key",
     "strip_whitespace",
     "utc_date",
+    "whole_days",
 ]

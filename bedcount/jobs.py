@@ -47,15 +47,18 @@ def stg_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Intermediate models.
 
+def _stored(spark: SparkSession, models: dict[str, DataFrame], name: str) -> DataFrame:
+    return publish.write_table(models[name], new_run_dir(spark, name), publish.new_version(), name)
+
+
 def int_assignments_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Placements enriched with student preferences and room and building amenities."""
-    return core_models(_raw(spark, data_dir))["int_assignments_enhanced"]
+    """Placements enriched with student preferences and room and building amenities, stored as a table."""
+    return _stored(spark, core_models(_raw(spark, data_dir)), "int_assignments_enhanced")
 
 
 def int_room_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occupants, free beds and occupancy rate per room version."""
-    s = staging.stage_all(_raw(spark, data_dir))
-    return intermediate.int_room_occupancy(s["stg_rooms"], s["stg_buildings"], s["stg_assignments"])
+    """Occupants, free beds and occupancy rate per room version, stored as a table."""
+    return _stored(spark, core_models(_raw(spark, data_dir)), "int_room_occupancy")
 
 
 # Marts.
@@ -84,14 +87,21 @@ def fct_assignment_activity_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 # Data-quality checks.
 
+def _built_models(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All ten models over freshly stored intermediate tables."""
+    core = layers.build_core_layers(_raw(spark, data_dir), new_run_dir(spark, "checks"), publish.new_version(),
+                                    register=False)
+    return {**core, **layers.build_mart_layers(core, register=False)}
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the 42 required columns of the ten models."""
-    return checks.check_not_null(all_models(_raw(spark, data_dir)))
+    return checks.check_not_null(_built_models(spark, data_dir))
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated values of the ten declared unique keys."""
-    return checks.check_unique(all_models(_raw(spark, data_dir)))
+    return checks.check_unique(_built_models(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bedcount.functions import normal_room_number, percent, utc_date
+from bedcount.functions import normal_room_number, percent, utc_date, whole_days
 from bedcount.operators.checks import check_capacity_not_exceeded
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -48,7 +48,7 @@ def late_arriving_assignments(stg_assignments: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("ingested_rows"),
             F.count_if(lag > 48 * _MICROS_PER_HOUR).alias("late_rows"),
             F.count_if(lag < 0).alias("early_rows"),
-            F.max(F.floor(lag / F.lit(_MICROS_PER_DAY))).cast("long").alias("max_lag_days"),
+            F.max(whole_days(lag)).cast("long").alias("max_lag_days"),
         )
     )
 
@@ -211,7 +211,7 @@ def room_number_variants(stg_rooms: DataFrame, stg_assignments: DataFrame) -> Da
 def buildings_without_rooms(stg_buildings: DataFrame, stg_rooms: DataFrame,
                             stg_assignments: DataFrame) -> DataFrame:
     """Staged buildings with no staged room: their names and how many placements name them."""
-    roomless = stg_buildings.join(stg_rooms.select("building_id"), "building_id", "left_anti")
+    roomless = stg_buildings.join(stg_rooms.select("building_id").distinct(), "building_id", "left_anti")
     names = roomless.groupBy("building_id").agg(
         F.sort_array(F.collect_set("building_name")).alias("building_names"))
     placements = stg_assignments.groupBy("building_id").agg(F.count(F.lit(1)).alias("_placements"))
@@ -258,10 +258,11 @@ def current_building_occupancy(stg_assignments: DataFrame) -> DataFrame:
 def student_moves(stg_assignments: DataFrame) -> DataFrame:
     """Students whose latest dated placement is in another room than their first one.
 
-    First and latest are picked per student with ``min_by`` / ``max_by`` over
-    the placement time (ties: later load, then larger key and room), so the
-    work aggregates partially and a student with very many rows is never
-    gathered in one task.  Undated rows are left out: a move needs a time.
+    ``moved_at`` is when the stay in the latest room began: its first placement
+    after the last one elsewhere, however often it was confirmed since.  All
+    picks are aggregates over the placement time (ties: later load, then larger
+    key and room), so a student with very many rows is never gathered in one
+    task.  Undated rows are left out: a move needs a time.
     """
     dated = stg_assignments.where(F.col("assigned_at").isNotNull())
     order = F.struct("assigned_at", "_ingested_at", "assignment_id", "building_id", "room_id")
@@ -269,12 +270,19 @@ def student_moves(stg_assignments: DataFrame) -> DataFrame:
     per_student = dated.groupBy("student_id").agg(
         F.min_by(place, order).alias("_first"), F.max_by(place, order).alias("_last"),
         F.count_distinct("room_id").alias("rooms"))
-    return per_student.where(F.col("_first.room_id") != F.col("_last.room_id")).select(
+    moved = per_student.where(F.col("_first.room_id") != F.col("_last.room_id"))
+    rows = dated.select("student_id", "room_id", "assigned_at", order.alias("_order")).join(
+        moved.select("student_id", F.col("_last.room_id").alias("_room")), "student_id")
+    left = rows.where(F.col("room_id") != F.col("_room")).groupBy("student_id").agg(F.max("_order").alias("_left"))
+    stays = rows.where(F.col("room_id") == F.col("_room")).join(left, "student_id")
+    began = stays.where(F.col("_order") > F.col("_left")).groupBy("student_id").agg(
+        F.min("assigned_at").alias("moved_at"))
+    return moved.join(began, "student_id").select(
         "student_id",
         F.col("_first.building_id").alias("from_building_id"), F.col("_first.room_id").alias("from_room_id"),
         F.col("_first.assigned_at").alias("first_assigned_at"),
         F.col("_last.building_id").alias("to_building_id"), F.col("_last.room_id").alias("to_room_id"),
-        F.col("_last.assigned_at").alias("moved_at"),
+        "moved_at",
         "rooms",
     )
 

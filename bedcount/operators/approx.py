@@ -1,30 +1,34 @@
 """Approximate statistics for very large histories.
 
-Distinct counts use HyperLogLog++ sketches (relative standard deviation 1%,
-so the allowed 5% is five deviations) and quantiles use Spark's
+Distinct counts use HyperLogLog sketches that count small groups exactly and
+deviate by under 1% beyond, and quantiles use Spark's
 mergeable percentile digests; both aggregate partially on every partition
 and merge small sketches, so no group is ever collected whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bedcount.functions import utc_date
 
-DISTINCT_RSD = 0.01
+SKETCH_BITS = 14
 QUANTILE_ACCURACY = 100_000
 
 
+def _distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))).cast("double")
+
+
 def approx_distinct_students_daily(stg_assignments: DataFrame) -> DataFrame:
     """Per UTC placement day: estimated distinct students and assignment keys."""
     return (
         stg_assignments.where(F.col("assigned_at").isNotNull())
         .groupBy(utc_date(F.col("assigned_at")).alias("assignment_date"))
         .agg(
-            F.approx_count_distinct("student_id", DISTINCT_RSD).cast("double").alias("approx_students"),
-            F.approx_count_distinct("assignment_id", DISTINCT_RSD).cast("double").alias("approx_assignments"),
+            _distinct("student_id").alias("approx_students"),
+            _distinct("assignment_id").alias("approx_assignments"),
         )
     )
 
@@ -32,7 +36,7 @@ def approx_distinct_students_daily(stg_assignments: DataFrame) -> DataFrame:
 def approx_students_by_building(stg_assignments: DataFrame) -> DataFrame:
     """Per building of assignment: estimated distinct students, undated rows included."""
     return stg_assignments.groupBy("building_id").agg(
-        F.approx_count_distinct("student_id", DISTINCT_RSD).cast("double").alias("approx_students"))
+        _distinct("student_id").alias("approx_students"))
 
 
 def approx_occupancy_rate_quantiles(occupancy: DataFrame) -> DataFrame:

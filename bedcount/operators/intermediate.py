@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcount.functions import percent
-from bedcount.operators.joins import lookup_join
 
 ENHANCED_COLUMNS = [
     "assignment_id", "student_id", "student_name", "wants_ac", "wants_dining", "wants_kitchen",
@@ -29,10 +28,9 @@ def int_assignments_enhanced(stg_assignments: DataFrame, stg_students: DataFrame
     and a repeated student, room or building row multiplies the assignment,
     exactly as the join semantics say.  Keys, room number and times come from
     the assignment.  The right sides are narrowed first so only the needed
-    columns are shuffled.  Students and rooms grow with the placements and
-    are shuffle-joined (adaptive execution splits a skewed partition); the
-    buildings lookup is broadcast after a size check, or joined with its hot
-    buildings salted.
+    columns are shuffled.  All three are plain joins: Spark broadcasts a side
+    that it measures as small, and adaptive execution splits the partition of a
+    building that holds a large share of the placements.
     """
     students = stg_students.select(
         "student_id", "student_name", "wants_ac", "wants_dining", "wants_kitchen",
@@ -41,7 +39,7 @@ def int_assignments_enhanced(stg_assignments: DataFrame, stg_students: DataFrame
     rooms = stg_rooms.select("room_id", "num_beds", "has_private_bathroom", "has_kitchen")
     buildings = stg_buildings.select("building_id", "building_name", "address", "has_ac", "has_dining")
     placed = stg_assignments.join(students, "student_id", "left").join(rooms, "room_id", "left")
-    return lookup_join(placed, buildings, "building_id").select(*ENHANCED_COLUMNS)
+    return placed.join(buildings, "building_id", "left").select(*ENHANCED_COLUMNS)
 
 
 def room_occupants(stg_assignments: DataFrame) -> DataFrame:
@@ -72,12 +70,11 @@ def int_room_occupancy(stg_rooms: DataFrame, stg_buildings: DataFrame,
 def occupancy_from_counts(stg_rooms: DataFrame, stg_buildings: DataFrame,
                           occupants: DataFrame) -> DataFrame:
     """Room occupancy rows from per-room occupant counts ``(room_id, current_occupancy)``."""
-    buildings = stg_buildings.select("building_id", "building_name", "address")
-    # Partitioning by room once serves both the distinct versions and the join
-    # with the per-room counts, so the rooms are shuffled a single time.
+    # Repeated rows go before the join, so they neither travel nor multiply.
+    buildings = stg_buildings.select("building_id", "building_name", "address").distinct()
     rooms = stg_rooms.select("building_id", "room_id", "room_number", "num_beds",
-                             "has_private_bathroom", "has_kitchen")
-    versions = lookup_join(rooms, buildings, "building_id").repartition("room_id").distinct()
+                             "has_private_bathroom", "has_kitchen").distinct()
+    versions = rooms.join(buildings, "building_id", "left")
     occupied = versions.join(occupants.select("room_id", "current_occupancy"), "room_id", "left")
     occupancy = F.coalesce(F.col("current_occupancy"), F.lit(0)).cast("long")
     return occupied.select(

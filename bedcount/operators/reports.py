@@ -157,13 +157,13 @@ def rooms_matching_preferences(stg_students: DataFrame, occupancy: DataFrame,
 
 def unplaced_student_options(matching: DataFrame, stg_assignments: DataFrame) -> DataFrame:
     """Preference matches of students who have no placement at all."""
-    placed = stg_assignments.select("student_id")
+    placed = stg_assignments.select("student_id").distinct()
     return matching.join(placed, "student_id", "left_anti")
 
 
 def unplaced_students(stg_students: DataFrame, stg_assignments: DataFrame) -> DataFrame:
     """The waiting list: registered students without any placement, with first registration."""
-    unplaced = stg_students.join(stg_assignments.select("student_id"), "student_id", "left_anti")
+    unplaced = stg_students.join(stg_assignments.select("student_id").distinct(), "student_id", "left_anti")
     first_seen = unplaced.groupBy("student_id").agg(F.min("_ingested_at").alias("registered_at"))
     names = unplaced.select("student_id", "student_name").distinct()
     return names.join(first_seen, "student_id").select("student_id", "student_name", "registered_at")
@@ -237,7 +237,7 @@ def waiting_list_by_preference(stg_students: DataFrame, occupancy: DataFrame, st
     rows before they meet.
     """
     spark = stg_students.sparkSession
-    unplaced = student_wants(stg_students).join(stg_assignments.select("student_id"), "student_id", "left_anti")
+    unplaced = student_wants(stg_students).join(stg_assignments.select("student_id").distinct(), "student_id", "left_anti")
     waiting = unplaced.select("student_id", "demand").distinct().groupBy("demand").agg(
         F.count(F.lit(1)).alias("waiting_students"))
     supply = matches_by_demand(open_room_supply(occupancy, stg_buildings))

@@ -32,25 +32,27 @@ def expose(models: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def build_core_layers(raw: RawTables, root: str, version: str) -> dict[str, DataFrame]:
+def build_core_layers(raw: RawTables, root: str, version: str, register: bool = True) -> dict[str, DataFrame]:
     """Staging views plus the two intermediate models stored under ``root``/``version``.
 
     Returns the six models, the intermediate ones read back from storage,
-    and registers them as views.  Building again over unchanged inputs writes
-    the same tables.
+    and with ``register`` makes them readable by name.  Building again over
+    unchanged inputs writes the same tables.
     """
     models = core_models(raw)
     stored = run_concurrently(*[(lambda n: lambda: publish.write_table(models[n], root, version, n))(n)
                                 for n in INTERMEDIATE_MODELS])
     models.update(zip(INTERMEDIATE_MODELS, stored))
-    expose(models)
+    if register:
+        expose(models)
     return models
 
 
-def build_mart_layers(core: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The four marts over the stored intermediate models, registered as views."""
+def build_mart_layers(core: dict[str, DataFrame], register: bool = True) -> dict[str, DataFrame]:
+    """The four marts over the stored intermediate models; with ``register``, readable by name."""
     marts = mart_models(core)
-    expose(marts)
+    if register:
+        expose(marts)
     return marts
 
 

@@ -3,7 +3,7 @@
 Order: strict load of the four raw tables, core layers, the column-type gate,
 marts, then all 61 checks.  Any failure stops the later steps, and only a run
 in which everything passed is published, as one unit, so readers always see
-one complete, checked version.  A rerun builds a fresh version from the same
+one complete, checked version; the models' names move to it only then.  A rerun builds a fresh version from the same
 files and gives the same rows.
 """
 
@@ -20,6 +20,7 @@ from bedcount.plans.layers import (
     build_core_layers,
     build_mart_layers,
     core_row_counts,
+    expose,
     mart_row_counts,
     read_version_models,
 )
@@ -64,12 +65,12 @@ def gated_refresh(spark: SparkSession, base: str, root: str,
     raw = _load_all(spark, base, root, version, pattern)
     if raw is None:
         return spark.createDataFrame([], REFRESH_SCHEMA)
-    core = build_core_layers(raw, root, version)
+    core = build_core_layers(raw, root, version, register=False)
     passed = not column_type_mismatches(core)
     if not passed:
         counts = [(r["model"], r["row_count"]) for r in core_row_counts(core).collect()]
         return spark.createDataFrame([(m, c, False) for m, c in counts], REFRESH_SCHEMA)
-    marts = build_mart_layers(core)
+    marts = build_mart_layers(core, register=False)
     report = quality_report(spark, {**core, **marts})
     core_counts, mart_counts, failing = run_concurrently(
         lambda: core_row_counts(core).collect(),
@@ -80,6 +81,7 @@ def gated_refresh(spark: SparkSession, base: str, root: str,
     passed = failing == 0
     if passed:
         publish.publish(spark, root, version)
+        expose(read_version_models(spark, root, version))
     return spark.createDataFrame([(m, c, passed) for m, c in counts], REFRESH_SCHEMA)
 
 

@@ -96,3 +96,28 @@ def test_rerun_after_a_stop_midway(spark, tmp_path):
     assert publish.current_version(spark, root) != version
     fresh = sorted(tuple(r) for r in gated_refresh(spark, str(tmp_path / "in"), str(tmp_path / "other")).collect())
     assert rows == fresh
+
+
+def test_refused_refresh_leaves_every_name_on_the_published_rows(spark, tmp_path):
+    from bedcount.plans.models import ALL_MODELS
+    root = str(tmp_path / "wh")
+    _delivery(str(tmp_path / "clean"), CLEAN)
+    assert all(r["published"] for r in gated_refresh(spark, str(tmp_path / "clean"), root).collect())
+    before = {m: sorted(map(str, spark.table(m).collect())) for m in ALL_MODELS}
+    # Made-up defect: two more students in a room that then holds too many.
+    crowded = dict(CLEAN)
+    crowded["raw_rooms"] = [line.replace(",2,TRUE", ",0,TRUE") for line in CLEAN["raw_rooms"]]
+    crowded["raw_assignments"] = CLEAN["raw_assignments"] + CLEAN["raw_assignments"][-1:]
+    _delivery(str(tmp_path / "crowded"), crowded)
+    assert not any(r["published"] for r in gated_refresh(spark, str(tmp_path / "crowded"), root).collect())
+    assert {m: sorted(map(str, spark.table(m).collect())) for m in ALL_MODELS} == before
+
+
+def test_history_ignores_a_run_that_stopped_midway(spark, small_dir, tmp_path):
+    from bedcount import jobs
+    path = str(tmp_path / "history")
+    availability = jobs.fct_building_availability(spark, small_dir)
+    history.store_snapshot(availability, path, "2026-12-01")
+    # What a stopped run leaves: a newer folder with part of the rows and no marker.
+    availability.limit(3).write.parquet(f"{path}/snapshot_date=2026-12-01/run=99991231T000000000000-stopped")
+    assert history.read_history(spark, path).count() == availability.count()

@@ -53,17 +53,16 @@ def test_models_under_forced_skew_splitting(spark, tmp_path):
                 spark.conf.set(key, value)
 
 
-def test_salted_join_equals_plain_join(spark):
-    from bedcount.operators.joins import hot_keys, lookup_join, salted_join
-    # One key holds a third of the rows; some keys are null or unknown, one lookup key repeats.
-    rows = [(1 if i % 3 == 0 else (None if i % 17 == 0 else i % 40), i) for i in range(3000)]
-    large = spark.createDataFrame(rows, "k long, v long")
-    lookup = spark.createDataFrame([(k, f"n{k}") for k in range(0, 30)] + [(5, "again")], "k long, name string")
-    def rows_of(df):
-        return sorted((tuple(r) for r in df.select("k", "v", "name").collect()), key=repr)
-
-    plain = rows_of(large.join(lookup, "k", "left"))
-    assert rows_of(salted_join(large, lookup, "k", partitions=16)) == plain
-    assert rows_of(lookup_join(large, lookup, "k", broadcast_rows=0)) == plain
-    hot = {r["k"]: r["_buckets"] for r in hot_keys(large, "k", 16).collect()}
-    assert set(hot) == {1} and hot[1] >= 5
+def test_intermediate_models_are_lazy_and_scan_each_table_once(spark, small_dir):
+    from bedcount.plans.models import core_models
+    from bedcount.sources.raw import read_raw_tables
+    raw, tracker = read_raw_tables(spark, small_dir), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("define-models", "defining models")
+    try:
+        models = core_models(raw)
+        assert list(tracker.getJobIdsForGroup("define-models")) == []
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    for name, tables in (("int_assignments_enhanced", 4), ("int_room_occupancy", 3)):
+        plan = models[name]._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Relation [") == tables, plan
