@@ -118,7 +118,7 @@ def orphan_keys(child_model: str, child: DataFrame, child_column: str,
         child.where(F.col(child_column).isNotNull())
         .groupBy(F.col(child_column).alias("_key")).agg(F.count(F.lit(1)).alias("child_rows"))
     )
-    parents = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull())
+    parents = parent.select(F.col(parent_column).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     return counted.join(parents, "_key", "left_anti").select(
         F.lit(f"{child_model}.{child_column}").alias("relationship"),
         F.col("_key").cast("string").alias("child_value"),
