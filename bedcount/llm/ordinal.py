@@ -125,7 +125,7 @@ def fit(texts: Examples, grades: np.ndarray, settings: Ftrl) -> SparseModel:
             for k, slope in ((y, -upper * (1 - upper) / mass), (y - 1, lower * (1 - lower) / mass)):
                 if 0 <= k < levels:
                     theta_n[k] += slope * slope
-                    theta[k] -= 0.1 * slope / theta_n[k] ** 0.5
+                    theta[k] -= 0.3 * slope / theta_n[k] ** 0.5
             theta.sort()
     w = weights(np.arange(len(known)))
     return SparseModel(known[w != 0], w[w != 0], theta)

@@ -25,7 +25,7 @@ from bedcount.llm.textblocks import LOWER_ASCII, blocks, find_runs, hash_spans,
 
 SAMPLE = 25_000
 GRADE_STEPS = (3, 7)
-LEAST_TEXTS, MOST_SHARE = 5, 0.1
+LEAST_TEXTS, MOST_SHARE = 5, 0.5
 FLAG_AT = 0.25
 SETTINGS = Ftrl(alpha=0.5, l1=2.0, l2=0.01, positive=True)
 
