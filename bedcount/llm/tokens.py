@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from bedcount.llm.textblocks import IS_WORD_BYTE, find_runs, hash_spans, text_buffer
 
 #: Remembered units; about 40 bytes each.
-MEMORY = 3_000_000
+MEMORY = 2_000_000
 
 #: White space other than space and \t \n \v \f \r; texts that hold any are encoded as a whole.
 OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
