@@ -21,7 +21,7 @@ from bedcount.llm.textblocks import IS_WORD_BYTE, find_runs, hash_spans, text_bu
 MEMORY = 2_000_000
 
 #: White space other than space and \t \n \v \f \r; texts that hold any are encoded as a whole.
-OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
+OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 _SEPARATOR = "\n\x01\n"
 _NOT_SIMPLE = re.compile(r"[\t-\r\x01]|  | $")
 _ALNUM = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
