@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bedcount.operators import analyses, approx, checks, intermediate, marts, reports, staging
-from bedcount.plans import layers, quality
+from bedcount.operators import analyses, approx, checks, intermediate, marts, proposals, reports, staging, successive
+from bedcount.plans import layers, merge, quality, repair, replay
 from bedcount.plans.models import all_models, core_models
 from bedcount.session import configure
 from bedcount.sources import delivery, publish
-from bedcount.sources.raw import read_landing_lines, read_raw, read_raw_tables
+from bedcount.sources.raw import read_daily_deliveries, read_landing_lines, read_raw, read_raw_tables
 from bedcount.storage import new_run_dir
 
 
@@ -376,3 +376,57 @@ def student_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 def building_amenity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per building: rows, versions and the resolved A/C and dining flags."""
     return analyses.building_amenity_profile(stg_buildings(spark, data_dir))
+
+
+# Partial and successive deliveries.
+
+def merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building availability after the delivered records replaced those they name."""
+    raw = _raw(spark, data_dir)
+    merged = merge.merge_delivery(spark, raw, read_landing_lines(spark, data_dir), new_run_dir(spark, "merge"))
+    return marts.fct_building_availability(core_models(merged)["int_room_occupancy"])
+
+
+def placement_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each placement began and ended, from successive full deliveries."""
+    lines = read_daily_deliveries(configure(spark), data_dir)
+    days, tables = successive.complete_days(spark, lines, new_run_dir(spark, "successive"))
+    return successive.placement_periods(days, tables["raw_assignments"])
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each full delivery adds, removes or changes, record by record."""
+    lines = read_daily_deliveries(configure(spark), data_dir)
+    return successive.delivery_changes(*successive.complete_days(spark, lines, new_run_dir(spark, "successive")))
+
+
+def replay_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily refresh over every delivered day, with each day's outcome."""
+    lines = read_daily_deliveries(configure(spark), data_dir)
+    return replay.replay_deliveries(spark, lines, new_run_dir(spark, "replay"))
+
+
+def published_marts_by_name(spark: SparkSession, data_dir: str, raw_namespace: str = "housing_raw",
+                            model_namespace: str = "housing_analytics") -> DataFrame:
+    """The placement report as another session reads it by name after a replay."""
+    lines = read_daily_deliveries(configure(spark), data_dir)
+    log = replay.replay_deliveries(spark, lines, new_run_dir(spark, "replay"), raw_namespace, model_namespace)
+    if log.where("outcome = 'published'").isEmpty():
+        return all_models(_raw(spark, data_dir))["fct_student_assignments"].limit(0)
+    return configure(spark.newSession()).table(f"{model_namespace}.fct_student_assignments")
+
+
+# Repairs.
+
+def repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows kept and set aside per table and reason, after publishing models that pass all checks."""
+    return repair.repair_and_publish(spark, _raw(spark, data_dir), new_run_dir(spark, "repair"))
+
+
+# Waiting students.
+
+def propose_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suitable room for as many waiting students as possible."""
+    core = core_models(_raw(spark, data_dir))
+    return proposals.propose_placements(core["stg_students"], core["stg_assignments"], core["int_room_occupancy"],
+                                        core["stg_buildings"])

@@ -3,12 +3,13 @@
 Order: strict load of the four raw tables, core layers, the column-type gate,
 marts, then all 61 checks.  Any failure stops the later steps, and only a run
 in which everything passed is published, as one unit, so readers always see
-one complete, checked version; the models' names move to it only then.  A rerun builds a fresh version from the same
-files and gives the same rows.
+one complete, checked version; the models' names move to it only then.  A rerun
+builds a fresh version from the same files and gives the same rows.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,9 +44,21 @@ REFRESH_SCHEMA = T.StructType([
 ])
 
 
-def _load_all(spark: SparkSession, base: str, root: str, version: str,
-              pattern: str) -> RawTables | None:
-    lines = numbered_lines(spark, base, pattern, root, version)
+@dataclass(frozen=True)
+class Outcome:
+    """What one refresh did: rows per built model and the checks that failed."""
+
+    loaded: bool
+    row_counts: dict[str, int]
+    failed_checks: list[str]
+
+    @property
+    def published(self) -> bool:
+        return self.loaded and not self.failed_checks
+
+
+def load_lines(spark: SparkSession, lines: DataFrame, root: str, version: str) -> RawTables | None:
+    """Strictly load the four raw tables from numbered lines; None if any line is malformed."""
     run_concurrently(*[(lambda t: lambda: stage_records(lines, t, root, version))(t) for t in RAW_TABLES])
     rejected = [rejected_records(spark, root, version, t).select("line_no") for t in RAW_TABLES]
     if reduce(DataFrame.unionByName, rejected).limit(1).count():
@@ -53,6 +66,28 @@ def _load_all(spark: SparkSession, base: str, root: str, version: str,
     return RawTables(*(accepted_records(spark, root, version, t) for t in RAW_TABLES))
 
 
+def _load_all(spark: SparkSession, base: str, root: str, version: str,
+              pattern: str) -> RawTables | None:
+    return load_lines(spark, numbered_lines(spark, base, pattern, root, version), root, version)
+
+
+def build_and_check(spark: SparkSession, raw: RawTables, root: str, version: str) -> tuple[Outcome, dict[str, DataFrame]]:
+    """Build all models from ``raw`` as an unpublished version and run all checks on them."""
+    core = build_core_layers(raw, root, version, register=False)
+    if column_type_mismatches(core):
+        counts = {r["model"]: r["row_count"] for r in core_row_counts(core).collect()}
+        return Outcome(True, counts, ["staging_column_types"]), core
+    marts = build_mart_layers(core, register=False)
+    report = quality_report(spark, {**core, **marts})
+    core_counts, mart_counts, failing = run_concurrently(
+        lambda: core_row_counts(core).collect(),
+        lambda: mart_row_counts(marts).collect(),
+        lambda: report.where(~F.col("passed")).select("check_name").collect(),
+    )
+    counts = {r["model"]: r["row_count"] for r in core_counts + mart_counts}
+    return Outcome(True, counts, sorted(r["check_name"] for r in failing)), {**core, **marts}
+
+
 def gated_refresh(spark: SparkSession, base: str, root: str,
                   pattern: str = DELIVERY_PATTERN.format(table="*")) -> DataFrame:
     """Run the refresh from the CSV delivery under ``base`` into ``root``.
@@ -65,24 +100,11 @@ def gated_refresh(spark: SparkSession, base: str, root: str,
     raw = _load_all(spark, base, root, version, pattern)
     if raw is None:
         return spark.createDataFrame([], REFRESH_SCHEMA)
-    core = build_core_layers(raw, root, version, register=False)
-    passed = not column_type_mismatches(core)
-    if not passed:
-        counts = [(r["model"], r["row_count"]) for r in core_row_counts(core).collect()]
-        return spark.createDataFrame([(m, c, False) for m, c in counts], REFRESH_SCHEMA)
-    marts = build_mart_layers(core, register=False)
-    report = quality_report(spark, {**core, **marts})
-    core_counts, mart_counts, failing = run_concurrently(
-        lambda: core_row_counts(core).collect(),
-        lambda: mart_row_counts(marts).collect(),
-        lambda: report.where(~F.col("passed")).limit(1).count(),
-    )
-    counts = [(r["model"], r["row_count"]) for r in core_counts + mart_counts]
-    passed = failing == 0
-    if passed:
+    outcome, _ = build_and_check(spark, raw, root, version)
+    if outcome.published:
         publish.publish(spark, root, version)
         expose(read_version_models(spark, root, version))
-    return spark.createDataFrame([(m, c, passed) for m, c in counts], REFRESH_SCHEMA)
+    return spark.createDataFrame([(m, c, outcome.published) for m, c in outcome.row_counts.items()], REFRESH_SCHEMA)
 
 
 def published_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:

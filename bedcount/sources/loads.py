@@ -77,14 +77,22 @@ def _staged(spark: SparkSession, root: str, version: str, table: str) -> DataFra
     return spark.read.schema(_judged_schema(table)).parquet(publish.version_path(root, version, table))
 
 
+def accepted_path(root: str, version: str, table: str) -> str:
+    """Where the well-formed records staged for ``table`` lie; absent if there are none."""
+    return publish.version_path(root, version, table) + "/well_formed=true"
+
+
 def rejected_records(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
     """(file_name, line_no, line) of the malformed lines staged for ``table``."""
     return _staged(spark, root, version, table).where(~F.col("well_formed")).select("file_name", "line_no", "line")
 
 
-def accepted_records(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:
-    """The typed rows of the well-formed lines staged for ``table``."""
-    columns = [f.name for f in RAW_SCHEMAS[table].fields]
+def accepted_records(spark: SparkSession, root: str, version: str, table: str, *origin: str) -> DataFrame:
+    """The typed rows of the well-formed lines staged for ``table``.
+
+    ``origin`` adds ``file_name`` or ``line_no``.
+    """
+    columns = [*origin, *(f.name for f in RAW_SCHEMAS[table].fields)]
     return _staged(spark, root, version, table).where(F.col("well_formed")).select(*columns)
 
 

@@ -80,3 +80,15 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/landing_lines.parquet").select(
         "file_name", "line_no", "line"
     )
+
+
+def read_daily_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CSV text of successive full deliveries as (file_name, line_no, line) rows."""
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/daily_deliveries.parquet").select(
+        "file_name", "line_no", "line"
+    )
+
+
+def read_named_raw_tables(spark: SparkSession, namespace: str) -> RawTables:
+    """The four raw snapshots by name from a catalog namespace."""
+    return RawTables(*(spark.table(f"{namespace}.{name}") for name in RAW_TABLES))
