@@ -11,9 +11,13 @@ much two sets overlap.  The work then narrows step by step:
    full sets.
 4. Connected components of the confirmed links are the groups.
 
-Clusters are cut into blocks and compared block by block, so a task's memory is
-bounded however large a group of copies is, and only links that connect
-something new leave a task.  No bucket or cluster is capped.
+Clusters are cut into blocks, so a task's memory is bounded however large a
+group of copies is, and only links that connect something new leave a task.
+First each block is compared with itself and with its cluster's hub, the set
+that shares most bands.  That joins nearly all of a large group of copies.  Then
+only the sets outside the cluster's largest group are compared with every other
+block: no link can be missed, and the sets already joined are not compared
+with each other again.  No bucket or cluster is capped.
 """
 
 from __future__ import annotations
@@ -23,18 +27,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcount.llm.tables import RunFolder, connected_components, read_table, sorted_groups
 from bedcount.llm.textblocks import WordTable, blocks, mix, window_hashes
 
-BLOCK_ROWS = 1024
-
 
 @dataclass(frozen=True)
 class MinHash:
-    """Shingle size, similarity and banding.
+    """Shingle size, similarity, banding, and how many sets a block holds.
 
     With 40 bands of 8 minima, two sets of similarity 0.85 share no band with a
     probability of 3 in a million; at 0.8, 6 in 10,000.
@@ -44,6 +46,7 @@ class MinHash:
     percent: int = 80
     bands: int = 40
     rows: int = 8
+    block_sets: int = 1024
 
     @property
     def size(self) -> int:
@@ -141,10 +144,10 @@ def _full_sets(settings: MinHash):
             own = np.flatnonzero((found == block.column("set_id").to_numpy()) & (sets.count > 0))
             signature = sets.minima(settings).astype(np.uint8).T[np.searchsorted(sets.filled, own)]
             members = [sets.values[sets.edges[i]:sets.edges[i + 1]].tobytes() for i in own]
-            chosen = block.select(["cluster", "blocks", "set_id"]).take(pa.array(own))
+            chosen = block.select(["set_id", "cluster", "own", "others"]).take(pa.array(own))
             yield pa.RecordBatch.from_arrays(
                 [*chosen.columns, pa.array([s.tobytes() for s in signature], pa.binary()), pa.array(members, pa.binary())],
-                ["cluster", "blocks", "set_id", "signature", "members"])
+                ["set_id", "cluster", "own", "others", "signature", "members"])
     return run
 
 
@@ -215,6 +218,57 @@ def _links(settings: MinHash):
     return run
 
 
+def compare_blocks(docs: DataFrame, members: DataFrame, settings: MinHash) -> DataFrame:
+    """Confirmed links (``a``, ``b``) between the sets of blocks that meet.
+
+    ``members`` has ``set_id``, the ``member_id`` of a document with that set, its
+    ``cluster``, its ``own`` block, and the list of ``others`` that it meets there.
+    """
+    full = docs.join(members, F.col("doc_id").eqNullSafe(F.col("member_id"))).select(
+        "text", "set_id", "cluster", "own", "others").mapInArrow(
+        _full_sets(settings),
+        "set_id long, cluster long, own int, others array<int>, signature binary, members binary")
+    pairs = full.withColumn("other", F.explode("others")).select(
+        "cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+        "set_id", "signature", "members")
+    return pairs.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
+        _links(settings), "a long, b long")
+
+
+def block_of(n_blocks: Column) -> Column:
+    """The block of a set among ``n_blocks``."""
+    return F.pmod(F.xxhash64("set_id"), n_blocks).cast("int")
+
+
+def first_meetings(members: DataFrame) -> DataFrame:
+    """Each set meets its own block; the hub of a cluster meets all of its blocks."""
+    every = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own = block_of(F.col("blocks"))
+    # A hub is dealt to each block as one of the block's own sets.
+    return members.withColumn("own", F.explode(F.when(F.col("set_id") == F.col("hub"), every).otherwise(
+        F.array(own)))).withColumn("others", F.array("own"))
+
+
+def later_meetings(members: DataFrame, groups: DataFrame, settings: MinHash) -> DataFrame:
+    """In clusters of several blocks, all sets outside the largest group meet all sets.
+
+    ``groups`` holds what the first meetings joined (``node``, ``component``).
+    """
+    wide = members.where("blocks > 1").join(groups, F.col("set_id") == F.col("node"), "left").withColumn(
+        "part", F.coalesce("component", "set_id")).select("set_id", "member_id", "cluster", "part")
+    parts = wide.groupBy("cluster", "part").agg(F.count("*").alias("n"))
+    blocks = lambda n: F.ceil(n / settings.block_sets).cast("int")
+    plan = parts.groupBy("cluster").agg(F.sum("n").alias("n"), F.max(F.struct("n", "part")).alias("largest"))
+    plan = plan.where("n > largest.n").select(
+        "cluster", F.col("largest.part").alias("largest"), blocks(F.col("n") - F.col("largest.n")).alias("open_blocks"),
+        blocks(F.col("largest.n")).alias("joined_blocks"))
+    joined, opened = F.col("part") == F.col("largest"), F.col("open_blocks")
+    return wide.join(plan, "cluster").select(
+        "set_id", "member_id", "cluster",
+        F.when(joined, opened + block_of(F.col("joined_blocks"))).otherwise(block_of(opened)).alias("own"),
+        F.sequence(F.lit(0), F.when(joined, opened).otherwise(opened + F.col("joined_blocks")) - 1).alias("others"))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Group the documents whose shingle sets overlap by ``settings.percent`` per cent or more.
 
@@ -234,27 +288,20 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, settings: MinHas
     sets = signed.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
     buckets = sets.select("set_id", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
-    stars = buckets.join(centres.where("centre <> last").drop("last"), "band")
+    centres = buckets.groupBy("band").agg(F.min("set_id").alias("centre"), F.count("*").alias("n")).where("n > 1")
+    stars = run.store(buckets.join(centres, "band").groupBy("set_id", "centre").agg(F.sum("n").alias("met")), "stars")
     clusters = connected_components(stars.select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
-    clusters = clusters.union(clusters.select("component", "component").distinct())
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").join(
-        signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("member_id")),
-        F.col("node") == F.col("set_id")).select("member_id", "set_id", F.col("component").alias("cluster"), "blocks")
-
-    full = docs.join(members, F.col("doc_id").eqNullSafe(F.col("member_id"))).select(
-        "text", "cluster", "blocks", "set_id").mapInArrow(
-        _full_sets(settings), "cluster long, blocks int, set_id long, signature binary, members binary")
-    # Every two blocks of a cluster meet in one group of at most two blocks' rows.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    pairs = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                         "set_id", "signature", "members")
-    links = pairs.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
-        _links(settings), "a long, b long")
-
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+    clusters = stars.groupBy("set_id").agg(F.sum("met").alias("met")).join(
+        clusters, F.col("set_id") == F.col("node"), "left").withColumn("cluster", F.coalesce("component", "set_id"))
+    sizes = clusters.groupBy("cluster").agg(
+        F.ceil(F.count("*") / settings.block_sets).cast("int").alias("blocks"),
+        F.max(F.struct("met", "set_id"))["set_id"].alias("hub"))
+    members = run.store(clusters.select("set_id", "cluster").join(sizes, "cluster").join(
+        sets.select("set_id", F.col("doc_id").alias("member_id")), "set_id"), "members")
+
+    near = connected_components(compare_blocks(docs, first_meetings(members), settings))
+    rest = compare_blocks(docs, later_meetings(members, near, settings), settings)
+    groups = connected_components(near.toDF("a", "b").union(rest)).withColumnRenamed("node", "set_id")
     labelled = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     labelled = run.store(labelled, "labelled")

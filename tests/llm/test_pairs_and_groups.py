@@ -36,7 +36,7 @@ def _groups(rows, size, percent):
     return {rows[a][0]: min(rows[b][0] for b in range(len(rows)) if label[b] == label[a]) for a in range(len(rows))}
 
 
-@pytest.mark.parametrize("settings", [MinHash(), MinHash(shingle_words=3, percent=85)])
+@pytest.mark.parametrize("settings", [MinHash(), MinHash(shingle_words=3, percent=85), MinHash(block_sets=2)])
 def test_near_duplicates_match_all_pairs(spark, settings):
     rng = random.Random(4)
     rows = [(900, None), (901, ""), (902, " \n\t"), (903, "two words"), (904, "TWO  words"), (905, "two other"), (906, "é " * 30)]
