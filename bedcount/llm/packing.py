@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcount.llm.offsets import partition_offsets
@@ -59,14 +59,17 @@ def pack(spark: SparkSession, docs: DataFrame, vocabulary: str | None = None, en
     placed = tokens.join(F.broadcast(partition_offsets(tokens, "part", "doc_tokens")), "part")
     place = F.col("before") + F.col("local_start")
     spans = F.sequence(F.floor(place / length), F.floor((place + F.col("doc_tokens") - 1) / length))
-    pieces = placed.select("doc_id", place.alias("place"), "doc_tokens", "ids", F.explode(spans).alias("sequence_id"))
-    begin = F.greatest("place", F.col("sequence_id") * length)
-    end = F.least(F.col("place") + F.col("doc_tokens"), (F.col("sequence_id") + 1) * length)
-    start, size = begin - F.col("place"), end - begin
-    return pieces.select(
-        "doc_id", start.alias("start"), size.alias("length"), "doc_tokens", "sequence_id",
-        (begin - F.col("sequence_id") * length).alias("offset"),
-        F.substring("ids", (start * 4 + 1).cast("int"), (size * 4).cast("int")).alias("ids"))
+
+    def piece(number: Column) -> Column:
+        begin = F.greatest(place, number * length)
+        start, size = begin - place, F.least(place + F.col("doc_tokens"), (number + 1) * length) - begin
+        return F.struct(start.alias("start"), size.alias("length"), number.alias("sequence_id"),
+                        (begin - number * length).alias("offset"),
+                        F.substring("ids", (start * 4 + 1).cast("int"), (size * 4).cast("int")).alias("ids"))
+
+    # Cut inside the row: a long document's ids are not copied for each of its pieces.
+    return placed.select("doc_id", "doc_tokens", F.inline(F.transform(spans, piece))).select(
+        "doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
