@@ -96,7 +96,6 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(v).alias("vector"))
 
 
-
 def _build(table: pa.Table) -> pa.Table:
     vectors = np.array(table.column("vector").to_pylist(), float)
     order, radius = build(vectors)
@@ -131,13 +130,15 @@ def nearest(spark: SparkSession, vectors: DataFrame, is_query: Column, k: int =
     """
     run = RunFolder(spark, "vector_search")
     rows = run.store(usable_vectors(vectors).withColumn("width", F.size("vector")), "vectors")
-    deal = lambda df, size: F.pmod(F.xxhash64("vec_id"), F.lit(max(1, -(-df.count() // size)))).cast("int")
-    trees = run.store(rows.withColumn("shard", deal(rows, SHARD_ROWS)).groupBy("width", "shard").applyInArrow(
+    shards, deal = -(-rows.count() // SHARD_ROWS), lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(max(1, n))).cast("int")
+    trees = run.store(rows.withColumn("shard", deal(shards)).groupBy("width", "shard").applyInArrow(
         _build, "width int, shard int, ids binary, vectors binary, radius binary"), "trees")
     queries = rows.where(is_query)
-    queries = queries.withColumn("block", deal(queries, QUERY_ROWS)).groupBy("width", "block").agg(
+    queries = queries.withColumn("block", deal(-(-queries.count() // QUERY_ROWS))).groupBy("width", "block").agg(
         F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-    found = trees.join(queries, "width").repartition("shard", "block").mapInArrow(
+    # The blocks go to the trees, shard by shard.  Spark can't foresee how much they grow by that, hence the hint.
+    sent = queries.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(max(1, shards) - 1))))
+    found = trees.join(sent.hint("merge"), ["width", "shard"]).mapInArrow(
         _search(k, factor), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
