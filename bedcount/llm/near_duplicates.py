@@ -299,8 +299,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, settings: MinHas
     members = run.store(clusters.select("set_id", "cluster").join(sizes, "cluster").join(
         sets.select("set_id", F.col("doc_id").alias("member_id")), "set_id"), "members")
 
-    near = connected_components(compare_blocks(docs, first_meetings(members), settings))
-    rest = compare_blocks(docs, later_meetings(members, near, settings), settings)
+    # Stored first, so that Spark knows their size and moves the texts only if it must.
+    first = run.store(first_meetings(members), "first_meetings")
+    near = connected_components(compare_blocks(docs, first, settings))
+    later = run.store(later_meetings(members, near, settings), "later_meetings")
+    rest = compare_blocks(docs, later, settings)
     groups = connected_components(near.toDF("a", "b").union(rest)).withColumnRenamed("node", "set_id")
     labelled = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
