@@ -1,20 +1,22 @@
 """Removing passages of lines that other documents already hold.
 
-Each text is cut into chunks of whole lines.  A rolling hash over the last line
-hashes decides where a chunk ends, so the same lines give the same chunks
-wherever they stand in a document.  A line of 40 words or more is a passage and
-a chunk by itself.  Chunks are counted over all documents by hash; the text of
-those that repeat is then compared with the first occurrence's, and every later
-copy is removed.
+A passage is a run of whole lines with 40 words or more.  From each line on, and
+up to each line, the shortest such run is taken.  It depends on nothing but its
+own lines, so a passage holds the same ones wherever it stands, and together they
+cover all of its lines.  Shorter repeats are found in chunks: a rolling hash over
+the last line hashes decides where a chunk ends.  Runs and chunks are counted over
+all documents by a 64-bit hash; those that repeat are told apart by the SHA-256
+of their text, and every later copy is removed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedcount.llm.tables import RunFolder, read_table
@@ -23,15 +25,17 @@ from bedcount.llm.textblocks import WordTable, blocks, mix
 PASSAGE_WORDS = 40
 #: A chunk ends after a short line in one of so many cases.
 CHUNK_LINES = 3
+POWER = np.uint64(0xD1342543DE82EF95)
+WORD = r"[^\x20\x09-\x0D]"
 
 
-def chunks(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The chunks of each text that hold a word.
+def runs(texts: pa.Array) -> dict[str, np.ndarray]:
+    """The runs of lines of each text by which repeats are found, each once.
 
     ``row``; ``start`` and ``end`` in bytes of ``raw``; ``first_char`` and
-    ``n_chars`` in code points, counted from the text's start; ``hash``; and
-    ``alone``, whether the chunk is a single short line.  A chunk includes its
-    last newline, but its hash and its text for comparison do not.
+    ``end_char`` in code points, counted from the text's start; ``hash``; and
+    ``alone``, whether the run is a single short line.  In code points a run
+    includes its last newline, but its hash and its bytes do not.
     """
     words = WordTable(texts)
     raw, offsets = words.raw, words.offsets
@@ -39,12 +43,14 @@ def chunks(texts: pa.Array) -> dict[str, np.ndarray]:
     start = np.sort(np.concatenate([offsets[:-1], newline + 1]))
     end = np.sort(np.concatenate([newline, offsets[1:]]))
     row = np.sort(np.concatenate([np.arange(len(texts)), np.searchsorted(offsets, newline, "right") - 1]))
-    long = np.searchsorted(words.start, end) - np.searchsorted(words.start, start) >= PASSAGE_WORDS
-    # A line's hash covers its words and their places; the bytes are compared later on.
+    # Words before each line, and before the end.
+    before = np.searchsorted(words.start, np.append(start, len(raw)))
+    long = np.diff(before) >= PASSAGE_WORDS
+    # A line's hash covers its words and their places; other white space is left to the comparison.
     of_line = np.searchsorted(start, words.start, "right") - 1
     term = mix(words.hashes() + mix((words.start - start[of_line]).astype(np.uint64)))
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(term, dtype=np.uint64)])
-    line = mix(np.diff(total[np.searchsorted(words.start, np.append(start, len(raw)))]) + (end - start).astype(np.uint64))
+    line = mix(np.diff(total[before]) + (end - start).astype(np.uint64))
 
     # A chunk ends after line i if it is a passage or the next one is, if the text ends, or by the rolling hash.
     rolling, follows = line.copy(), np.flatnonzero(row[1:] == row[:-1]) + 1
@@ -53,85 +59,99 @@ def chunks(texts: pa.Array) -> dict[str, np.ndarray]:
     last[:-1] |= long[1:] | (row[1:] != row[:-1])
     last[-1:] = True
     stop = np.flatnonzero(last)
-    begin = np.concatenate([[0], stop[:-1] + 1])
-    first, final = start[begin], end[stop]
-    place = mix(line + (start - np.repeat(first, stop - begin + 1)).astype(np.uint64))
-    whole = np.add.reduceat(place, begin) if len(begin) else place
-    filled = np.searchsorted(words.start, final) > np.searchsorted(words.start, first)
-    begin, stop, first, final = begin[filled], stop[filled], first[filled], final[filled]
-    row = row[begin]
+    begin = np.concatenate([[0], stop[:-1] + 1])[:len(stop)]
+    filled = before[stop + 1] > before[begin]
+
+    # The shortest passages from each line with words on, and up to each.
+    at = np.flatnonzero(np.diff(before))
+    onward = np.searchsorted(before, before[at] + PASSAGE_WORDS) - 1
+    back = np.searchsorted(before, before[at + 1] - PASSAGE_WORDS, "right") - 1
+    begin = np.concatenate([begin[filled], at, back])
+    stop = np.concatenate([stop[filled], onward, at])
+    inside = (begin >= 0) & (stop < len(line))
+    begin, stop = begin[inside], stop[inside]
+    inside = row[begin] == row[stop]
+    begin, stop = np.divmod(np.unique(begin[inside] * len(line) + stop[inside]), max(len(line), 1))
+
+    # Sums of line hashes times powers give the hash of any run; the inverse power takes out where it begins.
+    power = np.cumprod(np.full(len(line), POWER, np.uint64), dtype=np.uint64)
+    inverse = np.cumprod(np.full(len(line), pow(int(POWER), -1, 1 << 64), np.uint64), dtype=np.uint64)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(line * power, dtype=np.uint64)])
+    first, final, row = start[begin], end[stop], row[begin]
+    whole = (total[stop + 1] - total[begin]) * inverse[begin] + (final - first).astype(np.uint64)
     points = np.concatenate([[0], np.cumsum((raw & 0xC0) != 0x80)])
     after = np.minimum(final + 1, offsets[row + 1])
-    return {"row": row, "start": first, "end": final, "raw": raw, "hash": mix(whole[filled]).view(np.int64),
-            "first_char": points[first] - points[offsets[row]], "n_chars": points[after] - points[first],
+    return {"row": row, "start": first, "end": final, "raw": raw, "hash": mix(whole).view(np.int64),
+            "first_char": points[first] - points[offsets[row]], "end_char": points[after] - points[offsets[row]],
             "alone": (begin == stop) & ~long[begin]}
 
 
-def _chunk(with_text: bool):
+def _runs(with_digest: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            found = chunks(block.column("text"))
-            row = found["row"]
-            own = block.select(["doc_id", "row_key"]).take(pa.array(row))
-            count = np.bincount(row, minlength=block.num_rows)[row]
-            columns = [*own.columns, pa.array(found["hash"]), pa.array(found["first_char"]), pa.array(found["n_chars"]),
-                       pa.array(found["alone"]), pa.array(count)]
-            names = ["doc_id", "row_key", "hash", "first_char", "n_chars", "alone", "n_chunks"]
-            if with_text:
-                data = found["raw"].tobytes()
-                columns.append(pa.array([data[a:b] for a, b in zip(found["start"].tolist(), found["end"].tolist())],
-                                        pa.binary()))
-                names.append("body")
-            yield pa.RecordBatch.from_arrays(columns, names)
+            found = runs(block.column("text"))
+            if not with_digest:
+                yield pa.RecordBatch.from_arrays([pa.array(found["hash"])], ["hash"])
+                continue
+            own = block.select(["doc_id", "row_key"]).take(pa.array(found["row"]))
+            names = ["hash", "first_char", "end_char", "alone"]
+            data = memoryview(found["raw"].tobytes())
+            digests = [sha256(data[a:b]).digest() for a, b in zip(found["start"].tolist(), found["end"].tolist())]
+            yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(found[n]) for n in names), pa.array(digests, pa.binary())],
+                                             ["doc_id", "row_key", *names, "digest"])
     return run
 
 
-_SCHEMA = "doc_id long, row_key long, hash long, first_char long, n_chars long, alone boolean, n_chunks long"
+def repeated_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Runs of lines that stand earlier too, ``docs`` having doc_id, row_key and text.
 
-
-def repeated_chunks(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Chunks whose text an earlier chunk already has, ``docs`` having doc_id, row_key and text.
-
-    Earlier means a smaller doc_id, then an earlier place in the text.
+    Earlier means a smaller doc_id, then an earlier place in the text.  Runs can
+    overlap.
     """
-    run = RunFolder(spark, "repeated_lines")
+    folder = RunFolder(spark, "repeated_lines")
     order = F.struct("doc_id", "row_key", "first_char")
-    counted = docs.mapInArrow(_chunk(False), _SCHEMA)
-    repeated = run.store(counted.groupBy("hash").agg(F.count("*").alias("n"), F.min(order).alias("first"))
-                         .where("n > 1").drop("n"), "repeated")
-    bodies = docs.mapInArrow(_chunk(True), _SCHEMA + ", body binary").join(repeated, "hash")
-    bodies = run.store(bodies.withColumn("is_first", order.eqNullSafe(F.col("first"))).drop("first"), "bodies")
-    firsts = bodies.where("is_first").groupBy("hash").agg(F.first("body").alias("first_body"))
-    return bodies.where("not is_first").join(firsts, "hash").where("body = first_body").select(
-        "row_key", "first_char", "n_chars", "alone", "n_chunks")
+    repeated = docs.mapInArrow(_runs(False), "hash long").groupBy("hash").count().where("count > 1").select("hash")
+    found = docs.mapInArrow(_runs(True), "doc_id long, row_key long, hash long, first_char long, end_char long, "
+                                         "alone boolean, digest binary")
+    found = folder.store(found.join(folder.store(repeated, "repeated"), "hash").drop("hash"), "found")
+    firsts = found.groupBy("digest").agg(F.min(order).alias("first"))
+    return found.join(firsts, "digest").where(~order.eqNullSafe(F.col("first"))).select(
+        "row_key", "first_char", "end_char", "alone")
+
+
+def without(text: Column, spans: Column) -> Column:
+    """What a text holds before, between and after sorted spans that do not overlap."""
+    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["end_char"]))
+    starts = F.concat(F.transform(spans, lambda s: s["first_char"]), F.array(F.length(text).cast("long")))
+    return F.array_join(F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda s: F.substring(
+        text, (s["a"] + 1).cast("int"), (s["b"] - s["a"]).cast("int"))), "")
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Cut from each text the chunks that an earlier document, or the text itself, already holds.
-
-    Returns all columns of ``docs`` with the shortened ``text`` and a struct
-    ``repeats``: ``n_chars`` removed and ``emptied``, whether nothing else was
-    left.  A single short line that repeats, such as a heading, stays, unless
-    all of the text is repeated.  Null, empty and blank texts stay as they are.
-    Rows that share both doc_id and text count as one document and are all
-    kept.
+    """Cut from each text the passages that an earlier document, or the text itself, already holds.
+
+    Every run of whole lines with 40 words or more that stands earlier goes, and
+    so do shorter runs that make up whole chunks.  Returns all columns of
+    ``docs`` with the shortened ``text`` and a struct ``repeats``: ``n_chars``
+    removed and ``emptied``, whether nothing else was left.  A single short line
+    that repeats, such as a heading, stays, unless all of the text is repeated.
+    Null, empty and blank texts stay as they are.  Rows that share both doc_id
+    and text count as one document and are all kept.
     """
     key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").cast("long"), key.alias("row_key"), F.col("text").cast("string"))
-    cut = repeated_chunks(spark, texts).distinct().groupBy("row_key").agg(
-        (F.count("*") == F.first("n_chunks")).alias("emptied"),
-        F.array_sort(F.collect_list(F.when(~F.col("alone"), F.struct("first_char", "n_chars")))).alias("spans"),
-    ).select(F.struct("*").alias("_cut"))
+    # Of runs that overlap, each later one keeps what reaches past those before it.
+    before = Window.partitionBy("row_key").orderBy("first_char", F.desc("end_char")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    cut = repeated_runs(spark, texts).distinct().withColumn("reached", F.max("end_char").over(before))
+    span = F.struct(F.greatest("first_char", "reached").alias("first_char"), "end_char", "alone")
+    cut = cut.where("reached is null or end_char > reached").groupBy("row_key").agg(
+        F.array_sort(F.collect_list(span)).alias("spans")).select(F.struct("*").alias("_cut"))
     joined = docs.join(cut, key == F.col("_cut.row_key"), "left")
 
-    # What stays lies between the end of one removed span and the start of the next.
     spans, text = F.col("_cut.spans"), docs["text"].cast("string")
-    ends = F.concat(F.array(F.lit(0).cast("long")), F.transform(spans, lambda s: s["first_char"] + s["n_chars"]))
-    starts = F.concat(F.transform(spans, lambda s: s["first_char"]), F.array(F.length(text).cast("long")))
-    rest = F.array_join(F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda s: F.substring(
-        text, (s["a"] + 1).cast("int"), (s["b"] - s["a"]).cast("int"))), "")
-    emptied = F.coalesce(F.col("_cut.emptied"), F.lit(False))
-    shorter = F.when(emptied, "").when(F.size(spans) > 0, rest).otherwise(text)
+    emptied = F.coalesce(~without(text, spans).rlike(WORD), F.lit(False))
+    shorter = F.when(spans.isNull(), text).when(emptied, "").otherwise(without(text, F.filter(spans, lambda s: ~s["alone"])))
     lost = F.coalesce(F.length(text) - F.length(shorter), F.lit(0))
     return joined.select(*(shorter.alias("text") if c == "text" else docs[c] for c in docs.columns),
                          F.struct(lost.alias("n_chars"), emptied.alias("emptied")).alias("repeats"))

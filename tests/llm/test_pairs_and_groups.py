@@ -89,6 +89,25 @@ def test_repeated_lines_go_from_later_documents(spark):
     assert remove_repeated_lines(spark, _docs(spark, [])).count() == 0
 
 
+def test_passages_of_short_lines_go_wherever_they_stand(spark):
+    rng = random.Random(8)
+    rows, want = [], {}
+
+    def lines(name, n_words):
+        return [" ".join(f"{name}.{i}.{j}" for j in range(n)) for i, n in enumerate(n_words)]
+
+    for k in range(60):
+        sizes = [25, 25] + [rng.randint(1, 39) for _ in range(rng.randint(0, 8))]
+        rng.shuffle(sizes)
+        passage = lines(f"é{k}", sizes)
+        for doc_id in (k, 100 + k):
+            own = lines(f"own{doc_id}", [rng.randint(1, 30) for _ in range(4)])
+            rows.append((doc_id, "\n".join(own[:2] + passage + own[2:])))
+            want[doc_id] = rows[-1][1] if doc_id == k else "\n".join(own)
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark, _docs(spark, rows)).collect()}
+    assert found == want
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(700, 6)).round(1)
