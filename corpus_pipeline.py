@@ -35,8 +35,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat the documents of small sources until the sources have their target weights."""
-    return mix(spark, docs).select(docs.columns)
+    """Repeat the documents of small sources until the sources have their target weights.
+
+    Rows come in the order that interleaves the sources and keeps a document
+    apart from its copies, since packing joins texts as they are stored.
+    """
+    mixed = mix(spark, docs).repartitionByRange("mixed.position").sortWithinPartitions("mixed.position")
+    return mixed.select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from bedcount.llm.mixing import exponent, mix
 from bedcount.llm.packing import pack, sequences
 from bedcount.llm.token_files import write_token_files
 from bedcount.llm.tokens import TextEncoder, vocabulary_path
+from corpus_pipeline import mix_sources
 
 ODD = [None, "", " ", "a", "  a  b\n\nc ", "<|endoftext|> is text", "it's (x)y's", "a b　\n c", "x" * 3000, "é, ́e 12a", "same", "same"]
 
@@ -76,6 +78,17 @@ def test_mixing_reaches_the_repetition_limit_and_loses_nothing(spark):
     assert mixed.groupBy("doc_id", "mixed.copy").count().where("count > 1").count() == 0
 
 
+def test_mixed_sources_are_stored_interleaved(spark, tmp_path):
+    rows = [(i, f"w{i} " * 10, "small" if i < 200 else "large") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix_sources(spark, docs, "").write.parquet(f"{tmp_path}/mixed")
+    for file in sorted((tmp_path / "mixed").glob("part-*.parquet")):
+        ids = pq.read_table(file)["doc_id"].to_numpy()
+        assert (ids[1:] != ids[:-1]).all()
+        shares = [(part < 200).mean() for part in np.array_split(ids, max(1, len(ids) // 1000))]
+        assert max(shares) < 2 * min(shares)
+
+
 def test_exponent_meets_an_entropy(spark):
     totals = spark.createDataFrame([("a", 900), ("b", 90), ("c", 10), ("none", 0)], "source string, words long")
     t = exponent(totals, least_entropy=0.8)
