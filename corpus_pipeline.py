@@ -7,7 +7,7 @@ a lost executor never sends the work back past the last finished stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedcount.llm import document_rules
@@ -29,9 +29,22 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    kept = near_duplicate_groups(spark, docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one row of each group of near duplicates.
+
+    That is the one with the smallest doc_id, then with the smallest hash of
+    doc_id and text.  Rows without a doc_id come last.  Of rows that share both
+    doc_id and text, one stays.
+    """
+    row_id = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    groups = near_duplicate_groups(spark, docs.select(row_id.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row_id"), "component_id").distinct()
+    ids = docs.select(row_id.alias("row_id"), F.col("doc_id").cast("long").alias("id")).distinct()
+    first = F.min(F.struct(F.col("id").isNull().alias("without_id"), "id", "row_id"))
+    kept = ids.join(groups, "row_id").groupBy("component_id").agg(first.alias("first")).select(
+        F.col("first.row_id").alias("_kept"))
+    found = docs.withColumn("_row_id", row_id).join(kept, F.col("_row_id") == F.col("_kept"), "left_semi")
+    copy = F.row_number().over(Window.partitionBy("_row_id").orderBy(F.xxhash64(*docs.columns)))
+    return found.withColumn("_copy", copy).where("_copy = 1").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

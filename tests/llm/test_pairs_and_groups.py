@@ -13,6 +13,7 @@ from bedcount.llm.near_duplicates import MinHash, near_duplicate_groups, overlap
 from bedcount.llm.repeated_lines import remove_repeated_lines
 from bedcount.llm.tables import connected_components
 from bedcount.llm.vector_search import nearest
+from corpus_pipeline import keep_one_of_each_group
 
 DOCS = "doc_id long, text string, component string, _plan string"
 
@@ -60,6 +61,15 @@ def test_near_duplicates_of_odd_tables(spark):
         "(None, 5, False)", "(5, 5, True)", "(5, 5, True)", "(7, 5, False)", "(None, None, True)"])
 
 
+def test_one_row_of_each_group_stays(spark):
+    one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(5, one), (5, one), (7, one + " end"), (7, two), (None, two), (None, three), (None, three), (None, one), (8, ""), (9, "")]
+    kept = keep_one_of_each_group(spark, _docs(spark, rows), "")
+    assert kept.columns == ["doc_id", "text", "component", "_plan"]
+    assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
+        [(5, one), (7, two), (None, three), (8, ""), (9, "")], key=str)
+
+
 def test_overlaps_count_common_and_rare_members():
     rng = np.random.default_rng(1)
     sets = [np.unique(np.concatenate([np.arange(50), rng.integers(100, 400, 60)])).astype(np.uint64) for _ in range(60)]
