@@ -8,13 +8,17 @@ the same transformations serve batch refreshes, reports and tests.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bedcount.operators import analyses, approx, checks, intermediate, marts, proposals, reports, staging, successive
-from bedcount.plans import layers, merge, quality, repair, replay
+from bedcount.operators import (analyses, approx, checks, closures, intermediate, marts, proposals, reports, room_spellings,
+                                staging, successive)
+from bedcount.plans import alerts, layers, merge, placement_store, quality, repair, replay
+from bedcount.plans import delivery_history as history_of_deliveries
 from bedcount.plans.models import all_models, core_models
 from bedcount.session import configure
-from bedcount.sources import delivery, publish
+from bedcount.sources import deliveries, delivery, publish
 from bedcount.sources.raw import read_daily_deliveries, read_landing_lines, read_raw, read_raw_tables
 from bedcount.storage import new_run_dir
 
@@ -51,6 +55,11 @@ def _stored(spark: SparkSession, models: dict[str, DataFrame], name: str) -> Dat
     return publish.write_table(models[name], new_run_dir(spark, name), publish.new_version(), name)
 
 
+def _placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched placements computed in place, so that filters and column choices reach the raw tables."""
+    return core_models(_raw(spark, data_dir))["int_assignments_enhanced"]
+
+
 def int_assignments_enhanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements enriched with student preferences and room and building amenities, stored as a table."""
     return _stored(spark, core_models(_raw(spark, data_dir)), "int_assignments_enhanced")
@@ -83,6 +92,11 @@ def fct_assignment_activity_daily(spark: SparkSession, data_dir: str) -> DataFra
     return all_models(_raw(spark, data_dir))["fct_assignment_activity_daily"]
 
 
+def partitioned_placement_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placements and students per building and day, counted on the report as stored by building and week."""
+    placements = all_models(_raw(spark, data_dir))["int_assignments_enhanced"]
+    return placement_store.placements_by_day(
+        placement_store.store_placements(placements, new_run_dir(spark, "placement_report")))
 
 
 # Data-quality checks.
@@ -131,7 +145,7 @@ def check_available_beds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_preferences_met(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements lacking an amenity the student wants."""
-    return checks.check_preferences_met(int_assignments_enhanced(spark, data_dir))
+    return checks.check_preferences_met(_placements(spark, data_dir))
 
 
 def check_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,14 +207,13 @@ def occupancy_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def students_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct placed students per building of assignment."""
-    return reports.students_by_building(int_assignments_enhanced(spark, data_dir))
+    return reports.students_by_building(stg_assignments(spark, data_dir))
 
 
 def placement_detail(spark: SparkSession, data_dir: str, building_ids=(1000,),
                      first_date: str = "2026-08-20", last_date: str = "2026-08-24") -> DataFrame:
     """Placements of the move-in week in the campus complex (parameters adjustable)."""
-    return reports.placement_detail(int_assignments_enhanced(spark, data_dir), building_ids,
-                                    first_date, last_date)
+    return reports.placement_detail(_placements(spark, data_dir), building_ids, first_date, last_date)
 
 
 def rooms_with_free_beds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,12 +243,12 @@ def unplaced_students(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preference_match_rate_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of placements per building meeting all preferences."""
-    return reports.preference_match_rate_by_building(int_assignments_enhanced(spark, data_dir))
+    return reports.preference_match_rate_by_building(_placements(spark, data_dir))
 
 
 def amenity_gap_by_building(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placements lacking each wanted amenity, per building."""
-    return reports.amenity_gap_by_building(int_assignments_enhanced(spark, data_dir))
+    return reports.amenity_gap_by_building(_placements(spark, data_dir))
 
 
 def amenity_demand_supply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -416,6 +429,18 @@ def published_marts_by_name(spark: SparkSession, data_dir: str, raw_namespace: s
     return configure(spark.newSession()).table(f"{model_namespace}.fct_student_assignments")
 
 
+def delivery_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building availability as of every delivered day, from the deliveries that loaded strictly."""
+    root = new_run_dir(spark, "delivery_history")
+    _, defects = deliveries.keep_deliveries(spark, read_daily_deliveries(configure(spark), data_dir), root)
+    return history_of_deliveries.availability_as_of(spark, root, sorted(defects))
+
+
+def quality_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which a load or a check began to fail, or passed again."""
+    return alerts.quality_alerts(spark, read_daily_deliveries(configure(spark), data_dir), new_run_dir(spark, "alerts"))
+
+
 # Repairs.
 
 def repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,6 +448,23 @@ def repair_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_and_publish(spark, _raw(spark, data_dir), new_run_dir(spark, "repair"))
 
 
+def propose_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A suitable free room for as many as possible of the students whose placement breaks a rule."""
+    return repair.propose_moves(spark, _raw(spark, data_dir), new_run_dir(spark, "moves"))
+
+
+def reconcile_room_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Building availability once misspelt room numbers are linked to their rooms, and the students this recovers."""
+    raw, root, version = _raw(spark, data_dir), new_run_dir(spark, "reconcile"), publish.new_version()
+    before = core_models(raw)
+    rows = room_spellings.reconcile_assignments(raw.assignments, before["stg_rooms"])
+    rows = publish.write_table(rows, root, version, "raw_assignments")
+    publish.write_table(room_spellings.corrected_numbers(rows), root, version, "corrected_numbers")
+    publish.publish(spark, root, version)
+    after = core_models(replace(raw, assignments=rows.drop("original_room_number")))
+    return room_spellings.recovered_availability(*(marts.building_totals(m["int_room_occupancy"]) for m in (before, after)))
+
+
 # Waiting students.
 
 def propose_placements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -430,3 +472,12 @@ def propose_placements(spark: SparkSession, data_dir: str) -> DataFrame:
     core = core_models(_raw(spark, data_dir))
     return proposals.propose_placements(core["stg_students"], core["stg_assignments"], core["int_room_occupancy"],
                                         core["stg_buildings"])
+
+
+def building_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per building, how many more students would lack a suitable bed if it closed."""
+    core = core_models(_raw(spark, data_dir))
+    changes = closures.closure_changes(core["stg_students"], core["stg_assignments"], core["int_room_occupancy"],
+                                       core["stg_buildings"])
+    return closures.closure_impact(
+        publish.write_table(changes, new_run_dir(spark, "closures"), publish.new_version(), "changes"))

@@ -84,7 +84,7 @@ def waiting_students(stg_students: DataFrame, stg_assignments: DataFrame) -> Dat
 
 
 def certain_supply(occupancy: DataFrame, stg_buildings: DataFrame) -> DataFrame:
-    """(room_id, free, supply) of open rooms, counting only what all rows of a room and its building agree on."""
+    """(building_id, room_id, free, supply) of open rooms, counting only what all rows of a room and its building agree on."""
     def all_rows(flag: str) -> Column:
         return F.bool_and(is_true(flag)).alias(flag)
 
@@ -92,22 +92,22 @@ def certain_supply(occupancy: DataFrame, stg_buildings: DataFrame) -> DataFrame:
     rooms = occupancy.groupBy("building_id", "room_id").agg(
         F.min(F.coalesce("available_beds", F.lit(0))).alias("free"), all_rows("has_kitchen"),
         all_rows("has_private_bathroom"))
-    return rooms.where("free > 0").join(buildings, "building_id").select("room_id", "free", amenity_mask(
+    return rooms.where("free > 0").join(buildings, "building_id").select("building_id", "room_id", "free", amenity_mask(
         *map(F.col, ("has_ac", "has_dining", "has_kitchen", "has_private_bathroom"))).alias("supply"))
 
 
-def propose_placements(stg_students: DataFrame, stg_assignments: DataFrame, occupancy: DataFrame,
-                       stg_buildings: DataFrame) -> DataFrame:
-    """A room for as many waiting students as possible: (student_id, room_id), null where none is left.
+def seat(students: DataFrame, rooms: DataFrame) -> DataFrame:
+    """A room for as many students as possible: (student_id, room_id), null where none is left.
 
-    No room gets more students than it has free beds, and each has every
-    amenity its students want.
+    ``students`` has student_id, each once, and ``demand``; ``rooms`` has room_id,
+    each once, ``free`` beds and ``supply``, both masks of amenities.  No room
+    gets more students than it has free beds, and each has every amenity its
+    students want.
     """
-    students = waiting_students(stg_students, stg_assignments)
     demand = {r["demand"]: r["n"] for r in students.groupBy("demand").agg(F.count("*").alias("n")).collect()}
     everyone = sum(demand.values())
     # No room can take more than all who wait, which keeps absurd bed counts from overflowing the sums.
-    rooms = certain_supply(occupancy, stg_buildings).withColumn("free", F.least("free", F.lit(everyone)))
+    rooms = rooms.withColumn("free", F.least("free", F.lit(everyone)))
     supply = {r["supply"]: r["n"] for r in rooms.groupBy("supply").agg(F.sum("free").alias("n")).collect()}
 
     # At most 81 pairs of masks fit; each owns a range of students and one of beds.
@@ -129,3 +129,9 @@ def propose_placements(stg_students: DataFrame, stg_assignments: DataFrame, occu
         "end", F.least(F.col("place") + F.col("free"), last)).where("place < end")
     beds = beds.select("supply", "room_id", F.explode(F.sequence(F.col("place"), F.col("end") - 1)).alias("bed_no"))
     return chosen.join(beds, ["supply", "bed_no"], "left").select("student_id", "room_id")
+
+
+def propose_placements(stg_students: DataFrame, stg_assignments: DataFrame, occupancy: DataFrame,
+                       stg_buildings: DataFrame) -> DataFrame:
+    """A suitable room for as many waiting students as possible: (student_id, room_id), null where none is left."""
+    return seat(waiting_students(stg_students, stg_assignments), certain_supply(occupancy, stg_buildings))

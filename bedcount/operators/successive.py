@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bedcount.functions import room_key
 from bedcount.operators.staging import require_columns
 from bedcount.sources import publish
+from bedcount.sources.deliveries import day_of_file
 from bedcount.sources.delivery import table_of
 from bedcount.sources.loads import accepted_records, rejected_records, stage_records
 from bedcount.sources.raw import RAW_SCHEMAS, RAW_TABLES
@@ -30,11 +31,6 @@ RECORD_KEYS = {
 }
 
 
-def day_of_file(file_name: Column) -> Column:
-    """The delivery day of a file: the folder that holds the table's folder."""
-    return F.regexp_extract(file_name, r"(?:^|/)([^/]+)/[^/]+/[^/]+$", 1).try_cast("date")
-
-
 def _counted(days: DataFrame, records: DataFrame) -> DataFrame:
     return records.withColumn("delivery_day", day_of_file(F.col("file_name"))).drop("file_name").join(days, "delivery_day")
 

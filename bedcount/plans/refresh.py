@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedcount.operators.checks import column_type_mismatches
@@ -46,11 +45,15 @@ REFRESH_SCHEMA = T.StructType([
 
 @dataclass(frozen=True)
 class Outcome:
-    """What one refresh did: rows per built model and the checks that failed."""
+    """What one refresh did: rows per built model, and failures per check that ran."""
 
     loaded: bool
     row_counts: dict[str, int]
-    failed_checks: list[str]
+    failures: dict[str, int]
+
+    @property
+    def failed_checks(self) -> list[str]:
+        return sorted(name for name, n in self.failures.items() if n)
 
     @property
     def published(self) -> bool:
@@ -74,18 +77,19 @@ def _load_all(spark: SparkSession, base: str, root: str, version: str,
 def build_and_check(spark: SparkSession, raw: RawTables, root: str, version: str) -> tuple[Outcome, dict[str, DataFrame]]:
     """Build all models from ``raw`` as an unpublished version and run all checks on them."""
     core = build_core_layers(raw, root, version, register=False)
-    if column_type_mismatches(core):
+    mismatches = column_type_mismatches(core)
+    if mismatches:
         counts = {r["model"]: r["row_count"] for r in core_row_counts(core).collect()}
-        return Outcome(True, counts, ["staging_column_types"]), core
+        return Outcome(True, counts, {"staging_column_types": len(mismatches)}), core
     marts = build_mart_layers(core, register=False)
     report = quality_report(spark, {**core, **marts})
-    core_counts, mart_counts, failing = run_concurrently(
+    core_counts, mart_counts, checked = run_concurrently(
         lambda: core_row_counts(core).collect(),
         lambda: mart_row_counts(marts).collect(),
-        lambda: report.where(~F.col("passed")).select("check_name").collect(),
+        lambda: report.select("check_name", "failures").collect(),
     )
     counts = {r["model"]: r["row_count"] for r in core_counts + mart_counts}
-    return Outcome(True, counts, sorted(r["check_name"] for r in failing)), {**core, **marts}
+    return Outcome(True, counts, {r["check_name"]: r["failures"] for r in checked}), {**core, **marts}
 
 
 def gated_refresh(spark: SparkSession, base: str, root: str,

@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedcount.functions import blank_to_null, room_key
+from bedcount.functions import amenity_mask, blank_to_null, room_key
 from bedcount.functions.amenities import lacks_wanted_amenity
+from bedcount.operators.proposals import seat
 from bedcount.operators.reports import WANTS
 from bedcount.plans.refresh import build_and_check
 from bedcount.sources import publish
@@ -96,13 +97,11 @@ def judge_assignments(assignments: DataFrame, buildings: DataFrame, rooms: DataF
         overbooked(judged.where("reason is null")).select(*columns, "reason"))
 
 
-def repair_and_publish(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
-    """Publish the models built from all rows that pass, and count the rows per table and reason.
+def repair(spark: SparkSession, raw: RawTables, root: str, version: str) -> tuple[RawTables, dict[str, DataFrame]]:
+    """Judge every row of the four tables and store it with its reason.
 
-    Returns (table_name, reason, row_count), kept rows under the reason ``kept``.
-    All checks run before the new version is published as one unit.
+    Returns the kept rows, and per table all rows with ``reason`` (null if kept).
     """
-    version = publish.new_version()
     no_name = blank_to_null(F.col("name")).isNull()
     buildings, all_buildings = _store(
         newest_complete(raw.buildings, F.col("building_id"), _missing("building_id") | no_name), root, version,
@@ -118,12 +117,44 @@ def repair_and_publish(spark: SparkSession, raw: RawTables, root: str) -> DataFr
     rooms, all_rooms = _store(judged, root, version, "raw_rooms")
     assignments, all_assignments = _store(
         judge_assignments(raw.assignments, buildings, rooms, students, root, version), root, version, "raw_assignments")
+    return RawTables(buildings, rooms, students, assignments), dict(
+        zip(RAW_TABLES, (all_buildings, all_rooms, all_students, all_assignments)))
+
+
+def repair_and_publish(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
+    """Publish the models built from all rows that pass, and count the rows per table and reason.
 
-    outcome, _ = build_and_check(spark, RawTables(buildings, rooms, students, assignments), root, version)
+    Returns (table_name, reason, row_count), kept rows under the reason ``kept``.
+    All checks run before the new version is published as one unit.
+    """
+    version = publish.new_version()
+    kept, judged = repair(spark, raw, root, version)
+    outcome, _ = build_and_check(spark, kept, root, version)
     if not outcome.published:
         raise ChecksFailedError(", ".join(outcome.failed_checks))
     publish.publish(spark, root, version)
-    judged_tables = zip(RAW_TABLES, (all_buildings, all_rooms, all_students, all_assignments))
     return reduce(DataFrame.unionByName, [
         rows.groupBy(F.coalesce("reason", F.lit("kept")).alias("reason")).agg(F.count("*").alias("row_count")).select(
-            F.lit(table).alias("table_name"), "reason", "row_count") for table, rows in judged_tables])
+            F.lit(table).alias("table_name"), "reason", "row_count") for table, rows in judged.items()])
+
+
+def propose_moves(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
+    """A suitable free room for as many students as possible whose placement breaks a rule.
+
+    These are known students whose placement was set aside because its room is
+    unknown, lacks an amenity they want, or has too few beds.  Returns
+    (student_id, old_room_id, reason, new_room_id); the new room is null where
+    none is left.  Placements that were kept stay where they are.
+    """
+    kept, judged = repair(spark, raw, root, publish.new_version())
+    room = room_key(F.col("building_id"), F.col("room_number"))
+    wants = kept.students.select("student_id", amenity_mask(*map(F.col, WANTS)).alias("demand"))
+    movers = judged["raw_assignments"].where(F.col("reason").isin("unknown", "unsuited", "overbooked")).select(
+        "student_id", room.alias("old_room_id"), "reason").join(wants, "student_id")
+    taken = kept.assignments.groupBy(room.alias("room_id")).agg(F.count("*").alias("taken"))
+    free = F.col("num_beds") - F.coalesce("taken", F.lit(0))
+    rooms = kept.rooms.join(kept.buildings.select("building_id", "has_ac", "has_dining"), "building_id").withColumn(
+        "room_id", room).join(taken, "room_id", "left").where(free > 0).select("room_id", free.alias("free"), amenity_mask(
+            *map(F.col, ("has_ac", "has_dining", "has_kitchen", "private_bathrooms"))).alias("supply"))
+    seated = seat(movers.select("student_id", "demand"), rooms).withColumnRenamed("room_id", "new_room_id")
+    return movers.join(seated, "student_id").select("student_id", "old_room_id", "reason", "new_room_id")
