@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import random
 import re
@@ -13,7 +14,7 @@ import pyarrow as pa
 
 from bedcount.llm import document_rules, quality_classifier, toxicity
 from bedcount.llm.boosting import fit
-from bedcount.llm.secret_scan import confirmed_spans, scan_documents
+from bedcount.llm.secret_scan import confirmed_spans, scan_documents, secret_report
 
 WORDS = [a + b + c for a in ("ba", "de", "ki", "lo") for b in ("ra", "ne", "ti", "mo", "su") for c in ("n", "s", "", "lle")]
 
@@ -115,3 +116,50 @@ def test_structure_confirms_keys_and_tokens(spark):
     found = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in scan_documents(docs).collect()}
     assert found == {0: [], 1: [], 2: [], 3: [("assign", 2, 21)], 4: [("access", 0, 20)], 5: [("hex", 0, 30)],
                      6: [("signed", 0, len(signed))]}
+
+
+def test_keys_are_found_in_every_layout():
+    # The keys are made up: only their structure is that of a private key.
+    der = _der(0x30, _der(2, b"\0") + _der(0x30, b"abcdef") + _der(4, bytes(range(256)) * 2))
+    string = lambda b: len(b).to_bytes(4, "big") + b
+    ssh = b"openssh-key-v1\0" + string(b"none") * 2 + string(b"") + b"\0\0\0\1" + string(b"p" * 51) + string(b"q" * 130)
+    for key in (der, _der(0x30, _der(2, b"\1") + _der(4, b"k" * 40)), ssh):
+        plain = base64.b64encode(key).decode()
+        rows = [plain[i:i + 64] for i in range(0, len(plain), 64)]
+        for between, name in (("\n", "lines"), ("\r\n", "lines"), ("\\n", "escaped"), ("\\r\\n", "escaped"), ("\n    ", "indented"), ("\n\t", "tabs")):
+            text = f"é -----BEGIN PRIVATE KEY-----{between}{between.join(rows)}{between}-----END PRIVATE KEY----- x"
+            assert [text[a:b] for a, b, _ in confirmed_spans(text)] == [between.join(rows)], name
+        for before, after in (("path/", ""), ("word", " end"), ("x=", "/more"), ("-", "\nnext line"), ("", "A")):
+            text = before + plain + after
+            assert [text[a:b] for a, b, k in confirmed_spans(text)] == [plain], (before, after)
+        assert confirmed_spans(plain[:-8]) == []
+    text = "0f30" + der.hex().upper() + "30"
+    assert [(a, b) for a, b, _ in confirmed_spans(text)] == [(4, len(text) - 2)]
+
+
+def test_short_tokens_need_no_mark_beside_them(spark):
+    part = lambda text: base64.urlsafe_b64encode(text.encode()).decode().rstrip("=")
+    texts = [f"x {part(header)}.e30.{end}" for header in ('{"alg":"none"}', '{ "alg": "none" }', '{\n "alg": "none"}') for end in ("", "c2ln")]
+    texts.append(f"eyJhbGci.{part('[1]')}.x eyJ_{part(json.dumps({'alg': 'x'}))}.e30.")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [tuple(s) for s in r["secrets"]] for r in scan_documents(docs).collect()}
+    assert all(found[i] == [("signed", 2, len(t))] for i, t in enumerate(texts[:-1]))
+    assert [texts[-1][a:b] for _, a, b in found[len(texts) - 1]] == [part(json.dumps({"alg": "x"})) + ".e30."]
+
+
+def test_report_states_the_plain_patterns(spark, tmp_path):
+    """Random texts against a plain restatement of the three patterns."""
+    rng = random.Random(11)
+    pieces = ["password", "PassWord", "token", "api_key", "APIKEY", "=", ":", " ", "'", '"', "abc", "Z9/+", "AKIA", "ABCDEFGH1234", "\n", "é",
+              "deadbeef", "0123456789", "f", "=secret", "-", "."]
+    texts = [None, ""] + ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(3000)]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    assign = r"""([Pp][Aa][Ss][Ss][Ww][Oo][Rr][Dd]|[Pp][Aa][Ss][Ss][Ww][Dd]|[Ss][Ee][Cc][Rr][Ee][Tt]|[Tt][Oo][Kk][Ee][Nn]|[Aa][Pp][Ii]_?[Kk][Ee][Yy])["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    for r in secret_report(spark, str(tmp_path)).collect():
+        text = texts[r["doc_id"]] or ""
+        found = {"assign": [m.span() for m in re.finditer(assign, text) if len(m[2]) >= 6],
+                 "access": [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20],
+                 "hex": [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]}
+        order = sorted((a, list(found).index(k), f"{k}:{a}:{b}") for k, spans in found.items() for a, b in spans)
+        assert (r["n_assign"], r["n_access"], r["n_hex"]) == tuple(map(len, found.values()))
+        assert r["base_sha256"] == hashlib.sha256(",".join(x for *_, x in order).encode()).hexdigest()

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from bedcount.llm.mixing import exponent, mix
 from bedcount.llm.packing import pack, sequences
@@ -24,10 +25,11 @@ def test_ids_equal_the_library_on_whole_texts(name):
     parts = [" ", "  ", "\n", "a", "B", "é", "1", "'", "s", ",", ".", "-", "—", "́", "　", "\x01", "\t", "\"", "日", "\r\n"]
     rng = random.Random(7)
     texts = ODD + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(4000)]
-    encoder = TextEncoder(vocabulary_path(name))
-    ids, first = encoder.encode(pa.array(texts))
+    texts += [f"a {name} b" for name in ("<|endoftext|>", "<|startoftext|>", "<|endoftext|><|endoftext|>")]
+    ids, first = TextEncoder(vocabulary_path(name)).encode(pa.array(texts))
+    library = Tokenizer.from_file(vocabulary_path(name))
     for text, a, b in zip(texts, first, first[1:]):
-        assert ids[a:b].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert ids[a:b].tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
 def _docs(spark, texts):
@@ -41,7 +43,7 @@ def test_packing_restores_every_document(spark):
     assert [s["sequence_id"] for s in whole] == list(range(len(whole)))
     assert all(s["n_tokens"] == 64 for s in whole[:-1]) and 0 < whole[-1]["n_tokens"] <= 64
     row = np.frombuffer(b"".join(s["ids"] for s in whole), "<u4")
-    library = TextEncoder(vocabulary_path("byte_bpe_50k.json")).tokenizer
+    library = Tokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
     want = sorted(tuple(library.encode(r["text"] or "", add_special_tokens=False).ids) + (0,) for r in docs.collect())
     ends = np.flatnonzero(np.append(0, row) == 0)
     got, found = [], {}
