@@ -45,13 +45,18 @@ def unit_starts(raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 class TextEncoder:
-    """Encodes blocks of texts; names of special tokens inside a text are ordinary text."""
+    """Encodes blocks of texts as the library does without adding special tokens.
+
+    A special token that a text names becomes that token, so such a text is
+    encoded as a whole.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        named = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.encode_whole = "|".join([OTHER_SPACE, *named])
         self.separator = self._plain(["a" + _SEPARATOR + "a"])[0][1:-1]
         self._forget()
 
@@ -100,7 +105,7 @@ class TextEncoder:
         Null texts have no ids.
         """
         texts = texts.fill_null("")
-        other = np.flatnonzero(pc.match_substring_regex(texts, OTHER_SPACE).to_numpy(zero_copy_only=False))
+        other = np.flatnonzero(pc.match_substring_regex(texts, self.encode_whole).to_numpy(zero_copy_only=False))
         if len(self.hashes) > MEMORY:
             self._forget()
         raw, offsets = text_buffer(texts)
