@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedcount.llm.tables import RunFolder, read_table
+from bedcount.llm.tables import RunFolder, put_back, read_table, set_aside
 
 #: Blocks per source, a power of two; a source's budget is met to half a block.
 BLOCKS = 512
@@ -71,12 +71,12 @@ def mix(spark: SparkSession, docs: DataFrame, most_repeats: float | None = MOST_
 
     The budget is the smallest one at which every document appears: the most
     favoured source is read once, the others more often.  Returns all columns
-    of ``docs`` and a struct ``mixed``: ``words``, ``copy`` (0 for a document's
+    of ``docs`` and a struct ``mixed``, which replaces a column of that name: ``words``, ``copy`` (0 for a document's
     first appearance), ``block``, and ``position`` (0 to 1: order by it to
     interleave the sources evenly).  Documents without a source form a source of
     their own.  Sources without words are read once.
     """
-    run = RunFolder(spark, "mixing")
+    columns, docs, run = docs.columns, set_aside(docs, "doc_id", "text", "source"), RunFolder(spark, "mixing")
     source = F.col("source").cast("string")
     own = F.struct(n_words("text").alias("words"), block_of(["doc_id", "text"]).alias("block"))
     measured = docs.select(source.alias("source"), own.alias("own")).groupBy("source", "own.block").agg(
@@ -107,9 +107,10 @@ def mix(spark: SparkSession, docs: DataFrame, most_repeats: float | None = MOST_
     copied = joined.select(*(docs[c] for c in docs.columns), "_plan", F.explode(copies).alias("_copy"))
     block = block_of(["doc_id", "text"])
     place = turn(F.col("_plan.source"), block, F.col("_copy")) + F.pmod(F.xxhash64("doc_id", "_copy"), F.lit(4096)) / 4096
-    return copied.select(*docs.columns, F.struct(
+    return put_back(copied.select(*docs.columns, F.struct(
         n_words("text").alias("words"), F.col("_copy").alias("copy"), block.alias("block"),
-        F.least(F.lit(1.0), (F.col("_copy") + place / BLOCKS) / F.col("_plan.repeats")).alias("position")).alias("mixed"))
+        F.least(F.lit(1.0), (F.col("_copy") + place / BLOCKS) / F.col("_plan.repeats")).alias("position")).alias("mixed")),
+        columns, "mixed")
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ own lines, so a passage holds the same ones wherever it stands, and together the
 cover all of its lines.  Shorter repeats are found in chunks: a rolling hash over
 the last line hashes decides where a chunk ends.  Runs and chunks are counted over
 all documents by a 64-bit hash; those that repeat are told apart by the SHA-256
-of their text, and every later copy is removed.
+of their text, and every later copy is removed.  A passage is only removed where
+its first copy stays whole, and shorter repeats never cut into a first copy.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bedcount.llm.tables import RunFolder, read_table
+from bedcount.llm.tables import RunFolder, put_back, read_table, set_aside
 from bedcount.llm.textblocks import WordTable, blocks, mix
 
 PASSAGE_WORDS = 40
@@ -33,8 +34,9 @@ def runs(texts: pa.Array) -> dict[str, np.ndarray]:
     """The runs of lines of each text by which repeats are found, each once.
 
     ``row``; ``start`` and ``end`` in bytes of ``raw``; ``first_char`` and
-    ``end_char`` in code points, counted from the text's start; ``hash``; and
-    ``alone``, whether the run is a single short line.  In code points a run
+    ``end_char`` in code points, counted from the text's start; ``hash``;
+    ``alone``, whether the run is a single short line, and ``passage``, whether it
+    has ``PASSAGE_WORDS`` words.  In code points a run
     includes its last newline, but its hash and its bytes do not.
     """
     words = WordTable(texts)
@@ -83,7 +85,7 @@ def runs(texts: pa.Array) -> dict[str, np.ndarray]:
     after = np.minimum(final + 1, offsets[row + 1])
     return {"row": row, "start": first, "end": final, "raw": raw, "hash": mix(whole).view(np.int64),
             "first_char": points[first] - points[offsets[row]], "end_char": points[after] - points[offsets[row]],
-            "alone": (begin == stop) & ~long[begin]}
+            "alone": (begin == stop) & ~long[begin], "passage": before[stop + 1] - before[begin] >= PASSAGE_WORDS}
 
 
 def _runs(with_digest: bool):
@@ -94,7 +96,7 @@ def _runs(with_digest: bool):
                 yield pa.RecordBatch.from_arrays([pa.array(found["hash"])], ["hash"])
                 continue
             own = block.select(["doc_id", "row_key"]).take(pa.array(found["row"]))
-            names = ["hash", "first_char", "end_char", "alone"]
+            names = ["hash", "first_char", "end_char", "alone", "passage"]
             data = memoryview(found["raw"].tobytes())
             digests = [sha256(data[a:b]).digest() for a, b in zip(found["start"].tolist(), found["end"].tolist())]
             yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(found[n]) for n in names), pa.array(digests, pa.binary())],
@@ -102,20 +104,54 @@ def _runs(with_digest: bool):
     return run
 
 
+def later_copies(found: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Every run of ``found`` but the first of its text; one that overlaps its first begins where that ends."""
+    first, inside = F.col("first"), (F.col("row_key") == F.col("first.row_key")) & (F.col("first_char") < F.col("first.end_char"))
+    begin = F.when(inside, F.col("first.end_char")).otherwise(F.col("first_char"))
+    own = F.struct("doc_id", "row_key", "first_char", "end_char")
+    return found.join(firsts.drop("passage"), "digest").where(~own.eqNullSafe(first)).select(
+        "digest", "row_key", begin.alias("first_char"), "end_char", "alone", "passage").where("first_char < end_char")
+
+
+def mark_conflicts(later: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Add ``conflict`` to the later copies and the first passages of each text.
+
+    A first passage has one if a later copy of another passage lies in it; a
+    shorter later copy has one if it lies in a first passage.  Sources stand at
+    their begin and what is asked about at its end, so a running maximum of the
+    sources' ends tells whether any of them reaches in.
+    """
+    first = firsts.where("passage").select("digest", "first.row_key", "first.first_char", "first.end_char",
+                                           F.lit(False).alias("alone"), F.lit(True).alias("passage"), F.lit(True).alias("is_first"))
+    rows = later.withColumn("is_first", F.lit(False)).unionByName(first)
+    source, asks = F.lit(True).alias("source"), F.lit(False).alias("source")
+    events = rows.where("passage").select("*", source).unionByName(rows.where("is_first or not passage").select("*", asks))
+    place = F.when(F.col("source"), F.col("first_char")).otherwise(F.col("end_char"))
+    before = Window.partitionBy("row_key").orderBy(place, "source").rowsBetween(Window.unboundedPreceding, -1)
+    reach = lambda is_first: F.max(F.when(F.col("source") & (F.col("is_first") == is_first), F.col("end_char"))).over(before)
+    return events.withColumn("conflict", F.when(F.col("source"), False).otherwise(F.coalesce(
+        F.when(F.col("is_first"), reach(False)).otherwise(reach(True)) > F.col("first_char"), F.lit(False)))).where(
+        "not (source and is_first)").drop("source")
+
+
 def repeated_runs(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Runs of lines that stand earlier too, ``docs`` having doc_id, row_key and text.
+    """Runs of lines to remove, ``docs`` having doc_id, row_key and text.
 
-    Earlier means a smaller doc_id, then an earlier place in the text.  Runs can
-    overlap.
+    These stand earlier too: under a smaller doc_id, or earlier in the text.
+    Runs can overlap.
     """
     folder = RunFolder(spark, "repeated_lines")
-    order = F.struct("doc_id", "row_key", "first_char")
     repeated = docs.mapInArrow(_runs(False), "hash long").groupBy("hash").count().where("count > 1").select("hash")
     found = docs.mapInArrow(_runs(True), "doc_id long, row_key long, hash long, first_char long, end_char long, "
-                                         "alone boolean, digest binary")
+                                         "alone boolean, passage boolean, digest binary")
     found = folder.store(found.join(folder.store(repeated, "repeated"), "hash").drop("hash"), "found")
-    firsts = found.groupBy("digest").agg(F.min(order).alias("first"))
-    return found.join(firsts, "digest").where(~order.eqNullSafe(F.col("first"))).select(
+    # Stored, so that Spark can split a text that stands very often when it joins them.
+    firsts = folder.store(found.groupBy("digest").agg(
+        F.min(F.struct("doc_id", "row_key", "first_char", "end_char")).alias("first"), F.any_value("passage").alias("passage"),
+        F.count("*").alias("n")).where("n > 1").drop("n"), "firsts")
+    marked = folder.store(mark_conflicts(later_copies(found, firsts), firsts), "marked")
+    broken = folder.store(marked.where("is_first and conflict").select("digest"), "broken")
+    return marked.where("not is_first and not conflict").join(broken, "digest", "left_anti").select(
         "row_key", "first_char", "end_char", "alone")
 
 
@@ -130,13 +166,14 @@ def without(text: Column, spans: Column) -> Column:
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Cut from each text the passages that an earlier document, or the text itself, already holds.
 
-    Every run of whole lines with 40 words or more that stands earlier goes, and
-    so do shorter runs that make up whole chunks.  Returns all columns of
-    ``docs`` with the shortened ``text`` and a struct ``repeats``: ``n_chars``
-    removed and ``emptied``, whether nothing else was left.  A single short line
-    that repeats, such as a heading, stays, unless all of the text is repeated.
-    Null, empty and blank texts stay as they are.  Rows that share both doc_id
-    and text count as one document and are all kept.
+    Every run of whole lines with 40 words or more goes if it stands earlier and
+    stays whole there, and so do shorter runs that make up whole chunks.  Returns
+    all columns of ``docs`` with the shortened ``text`` and a struct ``repeats``,
+    which replaces a column of that name: ``n_chars`` removed and ``emptied``,
+    whether nothing else was left.  A single short line that repeats, such as a
+    heading, stays, unless all of the text is repeated.  Null, empty and blank
+    texts stay as they are.  Rows that share both doc_id and text count as one
+    document and are all kept.
     """
     key = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     texts = docs.select(F.col("doc_id").cast("long"), key.alias("row_key"), F.col("text").cast("string"))
@@ -146,15 +183,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame) -> DataFrame:
     cut = repeated_runs(spark, texts).distinct().withColumn("reached", F.max("end_char").over(before))
     span = F.struct(F.greatest("first_char", "reached").alias("first_char"), "end_char", "alone")
     cut = cut.where("reached is null or end_char > reached").groupBy("row_key").agg(
-        F.array_sort(F.collect_list(span)).alias("spans")).select(F.struct("*").alias("_cut"))
-    joined = docs.join(cut, key == F.col("_cut.row_key"), "left")
+        F.array_sort(F.collect_list(span)).alias("spans"))
+    joined = set_aside(docs, "doc_id", "text").withColumn("row_key", key).join(cut, "row_key", "left")
+    # Under its old name, the lambdas below would take the new text for it.
+    joined = joined.withColumnRenamed("text", "whole")
 
-    spans, text = F.col("_cut.spans"), docs["text"].cast("string")
+    spans, text = F.col("spans"), F.col("whole").cast("string")
     emptied = F.coalesce(~without(text, spans).rlike(WORD), F.lit(False))
     shorter = F.when(spans.isNull(), text).when(emptied, "").otherwise(without(text, F.filter(spans, lambda s: ~s["alone"])))
     lost = F.coalesce(F.length(text) - F.length(shorter), F.lit(0))
-    return joined.select(*(shorter.alias("text") if c == "text" else docs[c] for c in docs.columns),
-                         F.struct(lost.alias("n_chars"), emptied.alias("emptied")).alias("repeats"))
+    shortened = joined.select("doc_id", shorter.alias("text"), "others",
+                              F.struct(lost.alias("n_chars"), emptied.alias("emptied")).alias("repeats"))
+    return put_back(shortened, docs.columns, "repeats")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

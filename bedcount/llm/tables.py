@@ -16,6 +16,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others in one struct ``others``, so that no name can clash with a step's own."""
+    others = [F.col(f"`{c.replace('`', '``')}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*(others or [F.lit(None).alias("none")])).alias("others"))
+
+
+def put_back(rows: DataFrame, columns: list[str], added: str | None = None) -> DataFrame:
+    """The ``columns`` that :func:`set_aside` took apart, and ``added``, which replaces a column of that name."""
+    inside = rows.schema["others"].dataType.names
+    kept = [c for c in columns if added is None or c.lower() != added.lower()]
+    return rows.select(*(F.col("others").getField(c).alias(c) if c in inside else F.col(c) for c in kept),
+                       *([added] if added else []))
+
+
 class RunFolder:
     """A new folder in the cluster's shared storage for the tables of one run.
 

@@ -13,13 +13,13 @@ from bedcount.llm.near_duplicates import MinHash, near_duplicate_groups, overlap
 from bedcount.llm.repeated_lines import remove_repeated_lines
 from bedcount.llm.tables import connected_components
 from bedcount.llm.vector_search import nearest
-from corpus_pipeline import keep_one_of_each_group
+from corpus_pipeline import cut_repeated_lines, keep_one_of_each_group, mix_sources
 
-DOCS = "doc_id long, text string, component string, _plan string"
+DOCS = "doc_id long, text string, component string, _plan string, source string"
 
 
 def _docs(spark, rows):
-    return spark.createDataFrame([(i, t, "x", None) for i, t in rows], DOCS)
+    return spark.createDataFrame([(i, t, "x", None, "s") for i, t in rows], DOCS)
 
 
 def _groups(rows, size, percent):
@@ -65,7 +65,7 @@ def test_one_row_of_each_group_stays(spark):
     one, two, three = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
     rows = [(5, one), (5, one), (7, one + " end"), (7, two), (None, two), (None, three), (None, three), (None, one), (8, ""), (9, "")]
     kept = keep_one_of_each_group(spark, _docs(spark, rows), "")
-    assert kept.columns == ["doc_id", "text", "component", "_plan"]
+    assert kept.columns == ["doc_id", "text", "component", "_plan", "source"]
     assert sorted(((r["doc_id"], r["text"]) for r in kept.collect()), key=str) == sorted(
         [(5, one), (7, two), (None, three), (8, ""), (9, "")], key=str)
 
@@ -118,6 +118,49 @@ def test_passages_of_short_lines_go_wherever_they_stand(spark):
     assert found == want
 
 
+def test_a_passage_that_overlaps_itself_keeps_its_first_copy(spark):
+    line = "four words a line"
+    rows = [(1, "\n".join([line] * 11)), (2, "\n".join([line] * 10)), (3, "\n".join(["own start", *[line] * 25, "own end"]))]
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark, _docs(spark, rows)).collect()}
+    assert found == {1: "\n".join([line] * 10) + "\n", 2: "", 3: "own start\nown end"}
+
+
+def test_removed_lines_stand_somewhere_in_a_passage(spark):
+    """Texts of few different lines, so that passages overlap each other and themselves."""
+    rng, rows = random.Random(12), []
+    pool = [" ".join(f"w{k}.{j}" for j in range(rng.choice([4, 12, 23, 45]))) for k in range(14)]
+    for i in range(60):
+        start = rng.randrange(14)
+        text = [pool[(start + k) % 14] for k in range(rng.randint(1, 9))] * rng.choice([1, 1, 2, 5]) + rng.choices(pool, k=3)
+        rows.append((i, "\n".join([f"own {i}", *text, f"end {i}"])))
+    found = {r["doc_id"]: r["text"] for r in remove_repeated_lines(spark, _docs(spark, rows)).collect()}
+    lost = {r["doc_id"]: r["repeats"]["n_chars"] for r in remove_repeated_lines(spark, _docs(spark, rows)).collect()}
+    assert lost == {i: len(t) - len(found[i]) for i, t in rows}
+    standing = "\n\n" + "\n\n".join(t.strip("\n") for t in found.values()) + "\n\n"
+    removed = 0
+    for i, text in rows:
+        lines, kept = text.split("\n"), found[i].strip("\n").split("\n")
+        counts = {x: lines.count(x) - kept.count(x) for x in set(lines)}
+        for gone in (x for x, n in counts.items() if n):
+            removed += 1
+            runs = ["\n".join(lines[a:b]) for a in range(len(lines)) for b in range(a + 1, len(lines) + 1)
+                    if gone in lines[a:b] and (b - a > 1 or len(gone.split()) >= 40)]
+            assert any(f"\n{run}\n" in standing for run in runs), (i, gone)
+    assert removed > 100
+
+
+CLASHING = ["repeats", "_cut", "mixed", "_plan", "_copy", "_kept", "_row_id", "others", "row_key", "spans", "component", "a.b", "none"]
+
+
+@pytest.mark.parametrize("stage", [cut_repeated_lines, keep_one_of_each_group, mix_sources])
+def test_stages_pass_every_column_through(spark, stage):
+    texts = [" ".join(f"{i}.{j}" for j in range(30)) for i in range(8)] + [None, ""]
+    rows = [(i, t, *[f"{c}{i}" for c in CLASHING], "s") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", *CLASHING, "source"])
+    found = stage(spark, docs, "")
+    assert found.columns == docs.columns and sorted(map(tuple, found.collect())) == sorted(rows)
+
+
 def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(700, 6)).round(1)
