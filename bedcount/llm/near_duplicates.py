@@ -258,7 +258,9 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, settings: MinHas
     labelled = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     labelled = run.store(labelled, "labelled")
-    smallest = labelled.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    # Stored, so that Spark can split a large group when it joins them.
+    smallest = run.store(labelled.where("component is not null").groupBy("component").agg(
+        F.min("doc_id").alias("component_id")), "smallest")
     component = F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
     return labelled.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"),
