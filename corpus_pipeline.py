@@ -15,7 +15,10 @@ from bedcount.llm.mixing import mix
 from bedcount.llm.near_duplicates import near_duplicate_groups
 from bedcount.llm.packing import pack
 from bedcount.llm.repeated_lines import remove_repeated_lines
-from bedcount.llm.tables import RunFolder, read_table
+from bedcount.llm.tables import RunFolder, put_back, read_table, set_aside
+
+#: The columns that stages work on; all others pass through unchanged, whatever their names.
+USED = ("doc_id", "text", "source")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,7 +28,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove passages that earlier documents hold, and documents that held nothing else."""
-    return remove_repeated_lines(spark, docs).where("not repeats.emptied").select(docs.columns)
+    shortened = remove_repeated_lines(spark, set_aside(docs, *USED))
+    return put_back(shortened.where("not repeats.emptied"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,6 +39,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     doc_id and text.  Rows without a doc_id come last.  Of rows that share both
     doc_id and text, one stays.
     """
+    columns, docs = docs.columns, set_aside(docs, *USED)
     row_id = F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     groups = near_duplicate_groups(spark, docs.select(row_id.alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row_id"), "component_id").distinct()
@@ -43,8 +48,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     kept = ids.join(groups, "row_id").groupBy("component_id").agg(first.alias("first")).select(
         F.col("first.row_id").alias("_kept"))
     found = docs.withColumn("_row_id", row_id).join(kept, F.col("_row_id") == F.col("_kept"), "left_semi")
-    copy = F.row_number().over(Window.partitionBy("_row_id").orderBy(F.xxhash64(*docs.columns)))
-    return found.withColumn("_copy", copy).where("_copy = 1").select(docs.columns)
+    copy = F.row_number().over(Window.partitionBy("_row_id").orderBy("source", F.to_json("others")))
+    return put_back(found.withColumn("_copy", copy).where("_copy = 1"), columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,8 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Rows come in the order that interleaves the sources and keeps a document
     apart from its copies, since packing joins texts as they are stored.
     """
-    mixed = mix(spark, docs).repartitionByRange("mixed.position").sortWithinPartitions("mixed.position")
-    return mixed.select(docs.columns)
+    mixed = mix(spark, set_aside(docs, *USED)).repartitionByRange("mixed.position").sortWithinPartitions("mixed.position")
+    return put_back(mixed, docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
