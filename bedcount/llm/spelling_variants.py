@@ -29,13 +29,15 @@ LEAST_COUNT = 2
 RATIO = 10
 
 
-def letter_runs(docs: DataFrame) -> DataFrame:
+def letter_runs(docs: DataFrame, least_letters: int = 1) -> DataFrame:
     """``doc_id`` and ``word`` for each run of Latin letters (A-Z, a-z and U+00C0 to U+00FF) in ``text``.
 
-    Only A-Z are lower-cased.  A null text has no runs.
+    Shorter runs than ``least_letters`` are left out.  Only A-Z are lower-cased.
+    A null text has no runs.
     """
     lower = F.translate(F.col("text").cast("string"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return docs.select("doc_id", F.explode(F.regexp_extract_all(lower, F.lit("([a-zÀ-ÿ]+)"), F.lit(1))).alias("word"))
+    return docs.select("doc_id", F.explode(
+        F.regexp_extract_all(lower, F.lit(f"([a-zÀ-ÿ]{{{least_letters},}})"), F.lit(1))).alias("word"))
 
 
 def word_counts(words: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -44,6 +46,11 @@ def word_counts(words: DataFrame, least_letters: int = LEAST_LETTERS, least_coun
         F.count("*").alias("n")).where(F.col("n") >= least_count)
 
 
+def _letter_bit(letter: Column) -> Column:
+    """A letter as one of 64 bits, an empty one included; some letters share a bit."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(letter) % 64)
+
+
 def _node(position: Column) -> Column:
     """The node that the first ``position`` letters of ``text`` lead to."""
     return F.xxhash64(F.substring("text", F.lit(1), position))
@@ -62,17 +69,19 @@ def tries(run: RunFolder, vocabulary: DataFrame) -> tuple[DataFrame, DataFrame]:
     middle = lambda letters: F.floor(letters / 2).cast("int") + 1
     # Walks of words that are one letter shorter start one letter earlier.
     places = texts.select("n", "text", F.explode(F.sequence(middle(size - 2), size)).alias("position"))
+    following = F.substring("text", position + 1, F.lit(1))
     nodes = places.groupBy(_node(position).alias("node")).agg(
-        F.min(F.substring("text", position + 1, F.lit(1))).alias("least"),
-        F.max(F.substring("text", position + 1, F.lit(1))).alias("most"),
+        F.min(following).alias("least"), F.max(following).alias("most"), F.bit_or(_letter_bit(following)).alias("onward"),
         F.max(position == middle(size - 1)).alias("start"))
-    nodes = run.store(nodes.where("start or least <> most").select("node"), "nodes")
+    nodes = run.store(nodes.where("start or least <> most").select("node", "onward"), "nodes")
     stops = places.select("n", "text", "position", _node(position).alias("node")).join(nodes, "node").groupBy("text").agg(
-        F.any_value("n").alias("n"), F.array_sort(F.collect_list("position")).alias("stops"))
-    spans = stops.select("text", "n", F.posexplode("stops").alias("i", "position"), F.get("stops", F.col("i") + 1).alias("end"))
+        F.any_value("n").alias("n"), F.array_sort(F.collect_list(F.struct("position", "onward"))).alias("stops"))
+    spans = stops.select("text", "n", F.posexplode("stops").alias("i", "stop"), F.get("stops", F.col("i") + 1).alias("next"))
+    spans = spans.select("text", "n", "stop.position", F.col("next.position").alias("end"), "next.onward")
     last = F.col("end").isNull()
     edges = spans.select(
-        _node(position).alias("node"), F.substring("text", position + 1, F.coalesce("end", size) - position).alias("letters"),
+        "onward", _node(position).alias("node"),
+        F.substring("text", position + 1, F.coalesce("end", size) - position).alias("letters"),
         F.when(~last, _node(F.col("end"))).alias("child"), F.when(last, F.col("text")).alias("near"),
         F.when(last, F.col("n")).alias("near_n")).distinct()
     walks = texts.select("text", middle(size - 1).alias("position"), _node(middle(size - 1)).alias("node"), F.lit(0).alias("edits"))
@@ -83,7 +92,8 @@ def step(walks: DataFrame, edges: DataFrame) -> DataFrame:
     """Take every walk along every edge that it can follow with at most one edit in all.
 
     An edit is made where word and edge first differ.  At a word's end (``near``
-    is given), nothing of the walking word may be left over.
+    is given), nothing of the walking word may be left over.  Walks that made
+    their edit end where no further edge has their next letter (``onward``).
     """
     size, left, ends = F.length("letters"), F.length("rest"), F.col("near").isNotNull()
     same = F.startswith("rest", "letters")
@@ -94,8 +104,11 @@ def step(walks: DataFrame, edges: DataFrame) -> DataFrame:
         one_edit = F.levenshtein(F.substring("rest", F.lit(1), taken), "letters", 1) == 1
         ways.append(F.when((F.col("edits") == 0) & fits & one_edit, to(taken, F.lit(1))))
     met = walks.join(edges, "node").withColumn("rest", F.substring("text", F.col("position") + 1, F.length("text")))
-    found = met.where((F.col("edits") == 0) | same).select("text", "position", "child", "near", "near_n", F.inline(F.array(*ways)))
-    return found.where("edits = 1 or (edits = 0 and near is null)").select(
+    found = met.where((F.col("edits") == 0) | same).select(
+        "text", "position", "child", "near", "near_n", "onward", F.inline(F.array(*ways)))
+    following = F.substring("text", F.col("position") + F.col("taken") + 1, F.lit(1))
+    leads_on = F.when(F.col("edits") == 1, ends | (F.col("onward").bitwiseAND(_letter_bit(following)) != 0)).otherwise(~ends)
+    return found.where("edits is not null").where(leads_on).select(
         "text", (F.col("position") + F.col("taken")).alias("position"), F.col("child").alias("node"), "edits", "near", "near_n")
 
 
