@@ -5,14 +5,17 @@ functions each keep the smallest value over the set; equal minima estimate how
 much two sets overlap.  The work then narrows step by step:
 
 1. Documents with equal sets collapse to one.
-2. Minima are hashed in bands.  Sets that agree in a whole band fall into one
-   cluster (a star per bucket, joined by connected components).
-3. Inside a cluster, pairs whose signatures agree enough are confirmed on the
-   full sets.
+2. Minima are hashed in bands.  Only sets that agree in a whole band meet, and
+   they meet as sketches, two bits of each minimum: first each with one set of
+   its band, then those still apart with the others.  Sets whose sketches agree
+   enough form clusters.
+3. Inside a cluster, links are confirmed on the full sets: first within blocks
+   and with one common block, then between what is still apart and the others.
 4. Connected components of the confirmed links are the groups.
 
-Clusters are cut into blocks and compared block by block, so a task's memory is
-bounded however large a group of copies is, and only links that connect
+A group of copies thus costs work in proportion to its size, and texts that
+merely share a template never reach the full comparison.  Sets are compared
+block by block, so a task's memory is bounded, and only links that connect
 something new leave a task.  No bucket or cluster is capped.
 """
 
@@ -23,13 +26,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bedcount.llm.tables import RunFolder, connected_components, read_table, sorted_groups
 from bedcount.llm.textblocks import WordTable, blocks, mix, window_hashes
 
-BLOCK_ROWS = 1024
+EVEN_BITS = 0x5555555555555555
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,15 @@ class MinHash:
     """Shingle size, similarity and banding.
 
     With 40 bands of 8 minima, two sets of similarity 0.85 share no band with a
-    probability of 3 in a million; at 0.8, 6 in 10,000.
+    probability of 3 in a million; at 0.8, 6 in 10,000.  ``block`` is how many
+    full sets of a cluster are compared at once.
     """
 
     shingle_words: int = 5
     percent: int = 80
     bands: int = 40
     rows: int = 8
+    block: int = 1024
 
     @property
     def size(self) -> int:
@@ -60,6 +65,11 @@ class MinHash:
         share = self.percent / 100
         return int(self.size * share - 4.3 * (self.size * share * (1 - share)) ** 0.5)
 
+    def most_differences(self) -> int:
+        """Minima whose two bits differ: a pair at the threshold has more but once in three million cases."""
+        share = (1 - self.percent / 100) * 3 / 4
+        return int(self.size * share + 5 * (self.size * share * (1 - share)) ** 0.5)
+
 
 class ShingleSets:
     """Distinct shingle hashes of each text of a block, sorted, one text after the other.
@@ -110,6 +120,16 @@ def _lists(flat: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(flat))
 
 
+def sketches(minima: np.ndarray) -> np.ndarray:
+    """The two lowest bits of each minimum, 32 minima to a number; a row per set."""
+    size, n = minima.shape
+    words = -(-size // 32)
+    bits = np.zeros((words * 32, n), np.uint64)
+    bits[:size] = minima & 3
+    places = np.arange(0, 64, 2, dtype=np.uint64)[None, :, None]
+    return np.bitwise_or.reduce(bits.reshape(words, 32, n) << places, axis=1).T
+
+
 def _signatures(settings: MinHash):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
@@ -123,11 +143,13 @@ def _signatures(settings: MinHash):
                 bands[:, b] = h
             fingerprint = np.zeros(block.num_rows, np.int64)
             fingerprint[sets.filled] = sets.fingerprints()
-            edges = np.concatenate([[0], np.cumsum((sets.count > 0) * settings.bands)])
+            sketch = sketches(minima)
+            edges, parts = (np.concatenate([[0], np.cumsum((sets.count > 0) * each)])
+                            for each in (settings.bands, sketch.shape[1]))
             yield pa.RecordBatch.from_arrays(
                 [block.column("doc_id"), pa.array(sets.count), pa.array(fingerprint, mask=sets.count == 0),
-                 _lists(bands.view(np.int64).ravel(), edges)],
-                ["doc_id", "n_shingles", "set_id", "bands"])
+                 _lists(bands.view(np.int64).ravel(), edges), _lists(sketch.ravel().view(np.int64), parts)],
+                ["doc_id", "n_shingles", "set_id", "bands", "sketch"])
     return run
 
 
@@ -141,10 +163,10 @@ def _full_sets(settings: MinHash):
             own = np.flatnonzero((found == block.column("set_id").to_numpy()) & (sets.count > 0))
             signature = sets.minima(settings).astype(np.uint8).T[np.searchsorted(sets.filled, own)]
             members = [sets.values[sets.edges[i]:sets.edges[i + 1]].tobytes() for i in own]
-            chosen = block.select(["cluster", "blocks", "set_id"]).take(pa.array(own))
+            chosen = block.select(["cluster", "meetings", "set_id"]).take(pa.array(own))
             yield pa.RecordBatch.from_arrays(
                 [*chosen.columns, pa.array([s.tobytes() for s in signature], pa.binary()), pa.array(members, pa.binary())],
-                ["cluster", "blocks", "set_id", "signature", "members"])
+                ["cluster", "meetings", "set_id", "signature", "members"])
     return run
 
 
@@ -202,7 +224,7 @@ def linked(sets: list[np.ndarray], signatures: np.ndarray, settings: MinHash) ->
 
 def _links(settings: MinHash):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["cluster", "i", "j"]):
+        for group in sorted_groups(batches, ["cluster", "meeting"]):
             ids, first = np.unique(group.column("set_id").to_numpy(), return_index=True)
             if len(ids) < 2:
                 continue
@@ -215,6 +237,117 @@ def _links(settings: MinHash):
     return run
 
 
+def joining(sketch: np.ndarray, label: np.ndarray, apart: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Pairs of labels that near sketches join, no more than connect them; each ``apart`` row meets every row."""
+    own, found = label.copy(), []
+    for low in range(0, len(apart), 256):
+        rows = apart[low:low + 256]
+        differ = np.zeros((len(rows), len(label)), np.uint16)
+        for word in sketch.T:
+            x = word[rows, None] ^ word[None, :]
+            differ += np.bitwise_count((x | x >> np.uint64(1)) & np.uint64(EVEN_BITS))
+        near = differ <= most
+        for i in np.flatnonzero((near & (own[rows, None] != own[None, :])).any(1)):
+            row = rows[i]
+            for other in np.unique(own[near[i]]):
+                if other != own[row]:
+                    found.append((int(own[row]), int(other)))
+                    own[own == other] = own[row]
+    return found
+
+
+def _near_sketches(settings: MinHash):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in sorted_groups(batches, ["cluster", "meeting"]):
+            sketch = np.array(group.column("sketch").to_pylist(), np.int64).view(np.uint64)
+            apart = np.flatnonzero(group.column("apart").to_pylist())
+            found = joining(sketch, group.column("label").to_numpy(), apart, settings.most_differences())
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+    return run
+
+
+def _differences(a: str, b: str, settings: MinHash) -> Column:
+    """How many minima differ between two sketches."""
+    total = F.lit(0)
+    for k in range(-(-settings.size // 32)):
+        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
+        total += F.bit_count(x.bitwiseOR(F.shiftrightunsigned(x, 1)).bitwiseAND(F.lit(EVEN_BITS)))
+    return total
+
+
+def _meet_the_rest(run: RunFolder, members: DataFrame, name: str, block: int) -> DataFrame:
+    """Add ``meetings``: numbers such that each member ``apart`` shares one with every member of its cluster.
+
+    A meeting has at most about ``2 * block`` members.  Clusters with nobody apart, or one member, are left out.
+    """
+    counts = run.store(members.groupBy("cluster").agg(
+        F.count("*").alias("n"), F.ceil(F.count("*") / block).alias("blocks"),
+        F.ceil(F.count_if("apart") / block).alias("blocks_apart")).where("n > 1 and blocks_apart > 0"), name)
+    return members.join(counts, "cluster").withColumn("meetings", F.expr("""array_distinct(concat(
+        transform(sequence(0L, blocks_apart - 1), i -> i * blocks + pmod(xxhash64(set_id), blocks)),
+        if(apart, transform(sequence(0L, blocks - 1), j -> pmod(xxhash64(set_id, 1), blocks_apart) * blocks + j),
+           cast(array() as array<bigint>))))""")).drop("n", "blocks", "blocks_apart")
+
+
+def likely_clusters(run: RunFolder, sets: DataFrame, settings: MinHash) -> DataFrame:
+    """Clusters of sets that share a band and have near sketches: ``node`` and ``component``, as connected components."""
+    buckets = sets.select("set_id", F.explode("bands").alias("band"))
+    centres = run.store(buckets.groupBy("band").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
+                        .where("centre <> last").drop("last"), "centres")
+    met = run.store(buckets.join(centres, "band"), "buckets")
+    sketch = sets.select("set_id", "sketch")
+    stars = met.where("set_id <> centre").select("set_id", "centre").distinct().join(sketch, "set_id").join(
+        sketch.toDF("centre", "centre_sketch"), "centre")
+    near = connected_components(stars.where(
+        _differences("sketch", "centre_sketch", settings) <= settings.most_differences()).select(
+        F.col("set_id").alias("a"), F.col("centre").alias("b")))
+
+    labelled = met.join(near.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        F.col("band").alias("cluster"), "set_id", "centre", F.coalesce("component", "set_id").alias("label"))
+    mixed = run.store(labelled.groupBy("cluster").agg(
+        F.min_by("label", "set_id").alias("main"), F.min("label").alias("low"), F.max("label").alias("high"),
+        F.count("*").alias("n")).where("low <> high and n > 2").select("cluster", "main"), "mixed")
+    rest = run.store(labelled.where("set_id <> centre").join(mixed, "cluster").select(
+        "cluster", "set_id", "label", (F.col("label") != F.col("main")).alias("apart")), "mixed_buckets")
+    meetings = _meet_the_rest(run, rest, "mixed_sizes", 4 * settings.block).join(sketch, "set_id").select(
+        "cluster", F.explode("meetings").alias("meeting"), "label", "apart", "sketch")
+    more = meetings.repartition("cluster", "meeting").sortWithinPartitions("cluster", "meeting").mapInArrow(
+        _near_sketches(settings), "a long, b long")
+    return connected_components(near.toDF("a", "b").union(more))
+
+
+def _confirmed(docs: DataFrame, members: DataFrame, settings: MinHash) -> DataFrame:
+    """Links between members that share a meeting, from the full sets of their texts."""
+    full = docs.join(members, F.col("doc_id").eqNullSafe(F.col("member_id"))).select(
+        "text", "cluster", "meetings", "set_id").mapInArrow(
+        _full_sets(settings), "cluster long, meetings array<long>, set_id long, signature binary, members binary")
+    return full.select("cluster", F.explode("meetings").alias("meeting"), "set_id", "signature", "members").repartition(
+        "cluster", "meeting").sortWithinPartitions("cluster", "meeting").mapInArrow(_links(settings), "a long, b long")
+
+
+def confirmed_groups(run: RunFolder, docs: DataFrame, sets: DataFrame, clusters: DataFrame, settings: MinHash) -> DataFrame:
+    """Connected components of the links inside ``clusters``: ``node`` and ``component``."""
+    clusters = clusters.union(clusters.select("component", "component").distinct()).toDF("set_id", "cluster")
+    sizes = run.store(clusters.groupBy("cluster").agg(F.ceil(F.count("*") / settings.block).alias("blocks")), "sizes")
+    members = run.store(clusters.join(sizes, "cluster").join(sets.select("set_id", "member_id"), "set_id").withColumn(
+        "block", F.expr("pmod(xxhash64(set_id), blocks)")), "members")
+    # Block 0 meets each other block, whose members also meet each other.
+    groups = connected_components(_confirmed(docs, members.withColumn("meetings", F.expr(
+        "if(block = 0, sequence(1L, greatest(blocks - 1, 1L)), array(block))")), settings))
+
+    large = members.where("blocks > 2").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+        "label", F.coalesce("component", "set_id"))
+    main = run.store(large.groupBy("cluster", "label").count().groupBy("cluster").agg(
+        F.max_by("label", F.struct("count", "label")).alias("main")), "main_groups")
+    rest = large.where("block > 0").join(main, "cluster").select(
+        "cluster", "set_id", "member_id", (F.col("label") != F.col("main")).alias("apart"))
+    rest = run.store(_meet_the_rest(run, rest, "rest_sizes", settings.block), "rest")
+    if rest.isEmpty():
+        return groups
+    return connected_components(groups.toDF("a", "b").union(_confirmed(docs, rest, settings)))
+
+
 def near_duplicate_groups(spark: SparkSession, docs: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """Group the documents whose shingle sets overlap by ``settings.percent`` per cent or more.
 
@@ -229,32 +362,11 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, settings: MinHas
     run = RunFolder(spark, "near_duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     signed = run.store(docs.mapInArrow(
-        _signatures(settings), "doc_id long, n_shingles long, set_id long, bands array<long>"), "signatures")
-
-    sets = signed.where("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("bands").alias("bands"))
-    buckets = sets.select("set_id", F.explode("bands").alias("band"))
-    centres = buckets.groupBy("band").agg(F.min("set_id").alias("centre"), F.max("set_id").alias("last"))
-    stars = buckets.join(centres.where("centre <> last").drop("last"), "band")
-    clusters = connected_components(stars.select(F.col("set_id").alias("a"), F.col("centre").alias("b")))
-    clusters = clusters.union(clusters.select("component", "component").distinct())
-    sizes = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
-    members = clusters.join(sizes, "component").join(
-        signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("member_id")),
-        F.col("node") == F.col("set_id")).select("member_id", "set_id", F.col("component").alias("cluster"), "blocks")
-
-    full = docs.join(members, F.col("doc_id").eqNullSafe(F.col("member_id"))).select(
-        "text", "cluster", "blocks", "set_id").mapInArrow(
-        _full_sets(settings), "cluster long, blocks int, set_id long, signature binary, members binary")
-    # Every two blocks of a cluster meet in one group of at most two blocks' rows.
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
-    pairs = full.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pairs = pairs.select("cluster", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-                         "set_id", "signature", "members")
-    links = pairs.repartition("cluster", "i", "j").sortWithinPartitions("cluster", "i", "j").mapInArrow(
-        _links(settings), "a long, b long")
-
-    groups = connected_components(links).withColumnRenamed("node", "set_id")
+        _signatures(settings), "doc_id long, n_shingles long, set_id long, bands array<long>, sketch array<long>"),
+        "signatures")
+    sets = run.store(signed.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("member_id"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch")), "sets")
+    groups = confirmed_groups(run, docs, sets, likely_clusters(run, sets, settings), settings).withColumnRenamed("node", "set_id")
     labelled = signed.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     labelled = run.store(labelled, "labelled")

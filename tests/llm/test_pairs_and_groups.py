@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bedcount.llm.near_duplicates import MinHash, near_duplicate_groups, overlaps
+from bedcount.llm import near_duplicates
+from bedcount.llm.near_duplicates import MinHash, confirmed_groups, joining, near_duplicate_groups, overlaps, sketches
 from bedcount.llm.repeated_lines import remove_repeated_lines
 from bedcount.llm.tables import connected_components
 from bedcount.llm.vector_search import nearest
@@ -37,7 +38,7 @@ def _groups(rows, size, percent):
     return {rows[a][0]: min(rows[b][0] for b in range(len(rows)) if label[b] == label[a]) for a in range(len(rows))}
 
 
-@pytest.mark.parametrize("settings", [MinHash(), MinHash(shingle_words=3, percent=85)])
+@pytest.mark.parametrize("settings", [MinHash(), MinHash(shingle_words=3, percent=85), MinHash(block=2)])
 def test_near_duplicates_match_all_pairs(spark, settings):
     rng = random.Random(4)
     rows = [(900, None), (901, ""), (902, " \n\t"), (903, "two words"), (904, "TWO  words"), (905, "two other"), (906, "é " * 30)]
@@ -53,6 +54,41 @@ def test_near_duplicates_match_all_pairs(spark, settings):
     assert got[900]["n_shingles"] == got[902]["n_shingles"] == 0 and got[903]["component_id"] == 903
 
 
+def test_large_groups_are_compared_in_blocks(spark):
+    """Two chains of copies, each text near the next few only, so that most are apart from the common block."""
+    rng = random.Random(6)
+    rows = []
+    for chain in range(2):
+        words = [f"c{chain}w{i}" for i in range(300)]
+        for step in range(30):
+            rows.append((chain * 100 + step, " ".join(words[step * 5:step * 5 + 120])))
+    rng.shuffle(rows)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(spark, _docs(spark, rows), MinHash(block=3)).collect()}
+    assert got == _groups(rows, 5, 80) and set(got.values()) == {0, 100}
+
+
+def test_texts_on_one_template_are_not_compared_in_full(spark, monkeypatch):
+    clusters = []
+
+    def confirmed(run, docs, sets, found, settings):
+        clusters.append(found.count())
+        return confirmed_groups(run, docs, sets, found, settings)
+
+    monkeypatch.setattr(near_duplicates, "confirmed_groups", confirmed)
+    template = " ".join(f"page{i}" for i in range(200))
+    rows = [(i, f"{template} " + " ".join(f"own{i}.{j}" for j in range(100))) for i in range(3000)]
+    found = near_duplicate_groups(spark, _docs(spark, rows))
+    assert found.where("kept").count() == 3000 and clusters == [0]
+
+
+def test_labels_are_joined_once():
+    rng = np.random.default_rng(3)
+    minima = rng.integers(0, 1 << 32, (320, 5), np.uint32)[:, [0, 1, 2, 0, 1, 1, 3, 4]]
+    label = np.array([10, 20, 30, 40, 50, 20, 60, 70])
+    assert joining(sketches(minima), label, np.arange(8), 60) == [(10, 40), (20, 50)]
+    assert joining(sketches(minima), label, np.array([2, 4]), 60) == [(50, 20)]
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert near_duplicate_groups(spark, _docs(spark, [])).count() == 0
     text = " ".join(f"w{i}" for i in range(40))
