@@ -317,9 +317,24 @@ def likely_clusters(run: RunFolder, sets: DataFrame, settings: MinHash) -> DataF
     return connected_components(near.toDF("a", "b").union(more))
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """The documents of ``members`` and few others, so that a join with ``members`` need not shuffle all texts.
+
+    Each member_id sets one of 2**25 bits, which is at most 4 MB to broadcast, whatever the number of members.
+    """
+    def place(name: str) -> list[Column]:
+        h = F.xxhash64(name)
+        return [F.pmod(h, F.lit(1024)).alias("part"), F.pmod(F.shiftright(h, 10), F.lit(1 << 15)).alias("bit")]
+
+    bits = members.select(*place("member_id")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.expr("cast(conv(hex(substring(bits, cast(bit div 8 as int) + 1, 1)), 16, 10) as int)")
+    return docs.select("*", *place("doc_id")).join(F.broadcast(bits), "part").where(
+        F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _confirmed(docs: DataFrame, members: DataFrame, settings: MinHash) -> DataFrame:
     """Links between members that share a meeting, from the full sets of their texts."""
-    full = docs.join(members, F.col("doc_id").eqNullSafe(F.col("member_id"))).select(
+    full = _likely_members(docs, members).join(members, F.col("doc_id").eqNullSafe(F.col("member_id"))).select(
         "text", "cluster", "meetings", "set_id").mapInArrow(
         _full_sets(settings), "cluster long, meetings array<long>, set_id long, signature binary, members binary")
     return full.select("cluster", F.explode("meetings").alias("meeting"), "set_id", "signature", "members").repartition(
