@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcount.functions import percent
+from bedcount.operators.staging import with_placement_keys
 
 ENHANCED_COLUMNS = [
     "assignment_id", "student_id", "student_name", "wants_ac", "wants_dining", "wants_kitchen",
@@ -27,19 +28,21 @@ def int_assignments_enhanced(stg_assignments: DataFrame, stg_students: DataFrame
     Left joins keep orphans (unknown student, room or building give nulls),
     and a repeated student, room or building row multiplies the assignment,
     exactly as the join semantics say.  Keys, room number and times come from
-    the assignment.  The right sides are narrowed first so only the needed
-    columns are shuffled.  All three are plain joins: Spark broadcasts a side
-    that it measures as small, and adaptive execution splits the partition of a
-    building that holds a large share of the placements.
+    the assignment.  Only the needed columns are shuffled: the long text keys are
+    made after the joins, and the side that adds least is joined first.  All three
+    are plain joins: Spark broadcasts a side that it measures as small, and adaptive
+    execution splits the partition of a building that holds a large share of the
+    placements.
     """
+    placements = stg_assignments.select("student_id", "building_id", "room_number", "assigned_at", "_ingested_at")
     students = stg_students.select(
         "student_id", "student_name", "wants_ac", "wants_dining", "wants_kitchen",
         "wants_private_bathroom",
     )
-    rooms = stg_rooms.select("room_id", "num_beds", "has_private_bathroom", "has_kitchen")
+    rooms = stg_rooms.select("building_id", "room_number", "num_beds", "has_private_bathroom", "has_kitchen")
     buildings = stg_buildings.select("building_id", "building_name", "address", "has_ac", "has_dining")
-    placed = stg_assignments.join(students, "student_id", "left").join(rooms, "room_id", "left")
-    return placed.join(buildings, "building_id", "left").select(*ENHANCED_COLUMNS)
+    placed = placements.join(rooms, ["building_id", "room_number"], "left").join(students, "student_id", "left")
+    return with_placement_keys(placed.join(buildings, "building_id", "left")).select(*ENHANCED_COLUMNS)
 
 
 def room_occupants(stg_assignments: DataFrame) -> DataFrame:

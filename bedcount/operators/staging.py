@@ -67,27 +67,32 @@ def stg_students(raw_students: DataFrame) -> DataFrame:
     )
 
 
+def with_placement_keys(placements: DataFrame) -> DataFrame:
+    """Add ``room_id`` and ``assignment_id``, both made from the other columns of a placement.
+
+    They are longer than those columns together, so joins add them last.
+    """
+    # The key instant is computed in its own projection, so the key text reuses it.
+    timed = placements.withColumn("_key_us", key_instant_micros(F.col("assigned_at"), F.col("_ingested_at")))
+    student, building, number = F.col("student_id"), F.col("building_id"), F.col("room_number")
+    return timed.select(
+        *placements.columns, room_key(building, number).alias("room_id"),
+        assignment_key_from_micros(student, building, number, F.col("_key_us")).alias("assignment_id"))
+
+
 def stg_assignments(raw_assignments: DataFrame) -> DataFrame:
     """Placements with a student, building and room number, plus room and assignment keys."""
     a = raw_assignments
     kept = require_columns(a, "student_id", "building_id", "room_number")
-    # The key instant is computed in its own projection, so the key text reuses it.
     typed = kept.select(
         a.student_id.cast("long").alias("student_id"),
         a.building_id.cast("long").alias("building_id"),
         a.room_number.cast("string").alias("room_number"),
         a.assigned_at.cast("timestamp").alias("assigned_at"),
         a._ingested_at.cast("timestamp").alias("_ingested_at"),
-        key_instant_micros(a.assigned_at, a._ingested_at).alias("_key_us"),
-    )
-    c = typed
-    return typed.select(
-        "student_id", "building_id", "room_number",
-        room_key(c.building_id, c.room_number).alias("room_id"),
-        "assigned_at", "_ingested_at",
-        assignment_key_from_micros(c.student_id, c.building_id, c.room_number, c._key_us)
-        .alias("assignment_id"),
     )
+    return with_placement_keys(typed).select(
+        "student_id", "building_id", "room_number", "room_id", "assigned_at", "_ingested_at", "assignment_id")
 
 
 def stage_all(raw) -> dict[str, DataFrame]:

@@ -72,8 +72,7 @@ def overbooked(placed: DataFrame) -> DataFrame:
 def _store(judged: DataFrame, root: str, version: str, table: str) -> tuple[DataFrame, DataFrame]:
     """Write a judged table in the layout of a load and return its kept rows and all rows."""
     path = publish.version_path(root, version, table)
-    judged.withColumn("well_formed", F.col("reason").isNull()).write.mode("errorifexists").partitionBy(
-        "well_formed").parquet(path)
+    publish.new_table(judged.withColumn("well_formed", F.col("reason").isNull())).partitionBy("well_formed").parquet(path)
     spark = judged.sparkSession
     return accepted_records(spark, root, version, table), spark.read.schema(judged.schema).parquet(path)
 

@@ -41,7 +41,7 @@ def numbered_lines(spark: SparkSession, base: str, pattern: str, root: str, vers
     """
     lines = read_delivery_lines(spark, base, pattern).withColumn("table_name", table_of(F.col("file_name")))
     path = publish.version_path(root, version, "_delivery_lines")
-    lines.write.mode("errorifexists").partitionBy("table_name").parquet(path)
+    publish.new_table(lines).partitionBy("table_name").parquet(path)
     return spark.read.schema("file_name string, line_no long, line string, table_name string").parquet(path)
 
 
@@ -70,7 +70,7 @@ def stage_records(lines: DataFrame, table: str, root: str, version: str) -> None
     columns = [f.name for f in RAW_SCHEMAS[table].fields]
     out = judged.select("file_name", "line_no", F.when(~F.col("well_formed"), F.col("line")).alias("line"),
                         *columns, "well_formed")
-    out.write.mode("errorifexists").partitionBy("well_formed").parquet(publish.version_path(root, version, table))
+    publish.new_table(out).partitionBy("well_formed").parquet(publish.version_path(root, version, table))
 
 
 def _staged(spark: SparkSession, root: str, version: str, table: str) -> DataFrame:

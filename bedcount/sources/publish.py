@@ -15,7 +15,7 @@ so this works on any file system Spark can write to.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from bedcount.storage import new_version_id
@@ -30,10 +30,18 @@ def new_version() -> str:
     return new_version_id()
 
 
+def new_table(df: DataFrame) -> DataFrameWriter:
+    """A writer of new parquet files, never over existing data.
+
+    Zstandard halves the hashed keys, which faster codecs leave at full length.
+    """
+    return df.write.mode("errorifexists").option("compression", "zstd")
+
+
 def write_table(df: DataFrame, root: str, version: str, table: str) -> DataFrame:
     """Write ``df`` as ``table`` of a new, unpublished version (never over existing data) and read it back."""
     path = version_path(root, version, table)
-    df.write.mode("errorifexists").parquet(path)
+    new_table(df).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from bedcount import jobs
+from bedcount.plans.models import core_models
+from bedcount.sources.raw import read_raw_tables
 
 QUERIES = sorted(name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
                  and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__)
@@ -23,3 +26,23 @@ def test_plan_has_no_python_udf_or_pairing_join(spark, small_dir, name):
     plan = out.getvalue()
     assert not [op for op in FORBIDDEN if op in plan], plan
     assert "Scan" in plan or "LocalTableScan" in plan
+
+
+def shuffled_columns(spark, df) -> set[str]:
+    """Names of all columns that the plan of ``df`` shuffles when no table is small enough to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before, out = spark.conf.get(key), io.StringIO()
+    spark.conf.set(key, "-1")
+    try:
+        with contextlib.redirect_stdout(out):
+            df.select("*").explain("formatted")
+    finally:
+        spark.conf.set(key, before)
+    inputs = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", out.getvalue())
+    return {name for columns in inputs for name in re.findall(r"(\w+)#\d+", columns)}
+
+
+def test_joins_shuffle_placements_without_their_long_keys(spark, small_dir):
+    found = shuffled_columns(spark, core_models(read_raw_tables(spark, small_dir))["int_assignments_enhanced"])
+    assert "student_id" in found
+    assert not found & {"assignment_id", "room_id"}
