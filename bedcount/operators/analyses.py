@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bedcount.functions import normal_room_number, percent, utc_date, whole_days
 from bedcount.operators.checks import check_capacity_not_exceeded
+from bedcount.operators.staging import with_placement_keys
 
 _MICROS_PER_HOUR = 3_600_000_000
 _MICROS_PER_DAY = 86_400_000_000
@@ -262,21 +263,22 @@ def student_moves(stg_assignments: DataFrame) -> DataFrame:
     after the last one elsewhere, however often it was confirmed since.  All
     picks are aggregates over the placement time (ties: later load, then larger
     key and room), so a student with very many rows is never gathered in one
-    task.  Undated rows are left out: a move needs a time.
+    task.  Rooms are counted only for those who moved.  Undated rows are left
+    out: a move needs a time.
     """
     dated = stg_assignments.where(F.col("assigned_at").isNotNull())
-    order = F.struct("assigned_at", "_ingested_at", "assignment_id", "building_id", "room_id")
-    place = F.struct("building_id", "room_id", "assigned_at")
-    per_student = dated.groupBy("student_id").agg(
-        F.min_by(place, order).alias("_first"), F.max_by(place, order).alias("_last"),
-        F.count_distinct("room_id").alias("rooms"))
-    moved = per_student.where(F.col("_first.room_id") != F.col("_last.room_id"))
-    rows = dated.select("student_id", "room_id", "assigned_at", order.alias("_order")).join(
-        moved.select("student_id", F.col("_last.room_id").alias("_room")), "student_id")
-    left = rows.where(F.col("room_id") != F.col("_room")).groupBy("student_id").agg(F.max("_order").alias("_left"))
-    stays = rows.where(F.col("room_id") == F.col("_room")).join(left, "student_id")
-    began = stays.where(F.col("_order") > F.col("_left")).groupBy("student_id").agg(
-        F.min("assigned_at").alias("moved_at"))
+    # The key as bytes sorts like its text and is half as long.
+    order = F.struct("assigned_at", "_ingested_at", F.unhex("assignment_id").alias("key"), "building_id", "room_id")
+    moved = dated.groupBy("student_id").agg(F.min(order).alias("_first"), F.max(order).alias("_last")).where(
+        F.col("_first.room_id") != F.col("_last.room_id"))
+    # Both joins read the same shuffled rows; the keys are made after them.
+    rows = dated.select("student_id", "building_id", "room_number", "assigned_at", "_ingested_at")
+    latest_room = moved.select("student_id", F.col("_last.room_id").alias("_room"))
+    left = with_placement_keys(rows.join(latest_room, "student_id")).where(F.col("room_id") != F.col("_room")).groupBy(
+        "student_id").agg(F.max(order).alias("_left"), (F.count_distinct("room_id") + 1).alias("rooms"))
+    # Whatever comes after the last placement elsewhere is in the latest room.
+    began = with_placement_keys(rows.join(left, "student_id")).where(order > F.col("_left")).groupBy("student_id").agg(
+        F.min("assigned_at").alias("moved_at"), F.first("rooms").alias("rooms"))
     return moved.join(began, "student_id").select(
         "student_id",
         F.col("_first.building_id").alias("from_building_id"), F.col("_first.room_id").alias("from_room_id"),

@@ -9,6 +9,7 @@ import re
 import pytest
 
 from bedcount import jobs
+from bedcount.operators import analyses
 from bedcount.plans.models import core_models
 from bedcount.sources.raw import read_raw_tables
 
@@ -46,3 +47,10 @@ def test_joins_shuffle_placements_without_their_long_keys(spark, small_dir):
     found = shuffled_columns(spark, core_models(read_raw_tables(spark, small_dir))["int_assignments_enhanced"])
     assert "student_id" in found
     assert not found & {"assignment_id", "room_id"}
+
+
+def test_moves_shuffle_placements_without_their_long_keys(spark, small_dir):
+    found = shuffled_columns(
+        spark, analyses.student_moves(core_models(read_raw_tables(spark, small_dir))["stg_assignments"]))
+    assert "student_id" in found
+    assert not found & {"assignment_id", "_order"}
