@@ -14,12 +14,19 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
 }
 
+# Used unless the session sets its own.  Keys compress well, so a task that reads
+# Spark's default of 64 MB holds many millions of them in memory.
+PREFERRED_CONF = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the session settings the jobs depend on and return the session."""
     for key, value in REQUIRED_CONF.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    for key, value in PREFERRED_CONF.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark
 
 

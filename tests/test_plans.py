@@ -11,6 +11,7 @@ import pytest
 from bedcount import jobs
 from bedcount.operators import analyses
 from bedcount.plans.models import core_models
+from bedcount.session import configure
 from bedcount.sources.raw import read_raw_tables
 
 QUERIES = sorted(name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
@@ -54,3 +55,10 @@ def test_moves_shuffle_placements_without_their_long_keys(spark, small_dir):
         spark, analyses.student_moves(core_models(read_raw_tables(spark, small_dir))["stg_assignments"]))
     assert "student_id" in found
     assert not found & {"assignment_id", "_order"}
+
+
+def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
+    key, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
+    assert configure(session).conf.get(key) == "16m"
+    session.conf.set(key, "8m")
+    assert configure(session).conf.get(key) == "8m"
