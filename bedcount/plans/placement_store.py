@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bedcount.functions import utc_date
 from bedcount.operators.intermediate import ENHANCED_COLUMNS
+from bedcount.operators.staging import with_placement_keys
 from bedcount.sources import publish
 
 TABLE = "placements"
@@ -31,17 +32,25 @@ def week_of(day: Column) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
+def laid_out(placements: DataFrame) -> DataFrame:
+    """The rows dealt to their folders, in the order in which files hold them.
+
+    Rows travel without their two long keys, which are made again from the other columns.
+    """
+    folders = {"building_group": building_group(F.col("building_id")), "week": week_of(utc_date(F.col("assigned_at")))}
+    short = placements.drop("room_id", "assignment_id").withColumns(folders)
+    return with_placement_keys(short.hint("rebalance", *folders)).select(*ENHANCED_COLUMNS, *folders).sortWithinPartitions(
+        *folders, "building_id", "assigned_at")
+
+
 def store_placements(placements: DataFrame, root: str) -> DataFrame:
     """Store all rows of the placement report, replacing the table that readers see once it is whole.
 
     Adaptive execution deals a folder with very many rows to several tasks.
     """
     spark, version = placements.sparkSession, publish.new_version()
-    laid_out = placements.select(*ENHANCED_COLUMNS, building_group(F.col("building_id")).alias("building_group"),
-                                 week_of(utc_date(F.col("assigned_at"))).alias("week"))
-    laid_out.hint("rebalance", "building_group", "week").sortWithinPartitions(
-        "building_group", "week", "building_id", "assigned_at").write.mode("errorifexists").partitionBy(
-        "building_group", "week").parquet(publish.version_path(root, version, TABLE))
+    publish.new_table(laid_out(placements)).partitionBy("building_group", "week").parquet(
+        publish.version_path(root, version, TABLE))
     publish.publish(spark, root, version)
     return read_placements(spark, root)
 

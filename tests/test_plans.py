@@ -9,10 +9,13 @@ import re
 import pytest
 
 from bedcount import jobs
-from bedcount.operators import analyses
+from bedcount.operators import analyses, checks, marts
 from bedcount.plans.models import core_models
+from bedcount.plans.placement_store import laid_out
 from bedcount.session import configure
+from bedcount.sources.delivery import read_delivery_lines
 from bedcount.sources.raw import read_raw_tables
+from tests.rows import T0, raw_tables, ts
 
 QUERIES = sorted(name for name in dir(jobs) if not name.startswith("_") and callable(getattr(jobs, name))
                  and getattr(getattr(jobs, name), "__module__", "") == jobs.__name__)
@@ -30,8 +33,8 @@ def test_plan_has_no_python_udf_or_pairing_join(spark, small_dir, name):
     assert "Scan" in plan or "LocalTableScan" in plan
 
 
-def shuffled_columns(spark, df) -> set[str]:
-    """Names of all columns that the plan of ``df`` shuffles when no table is small enough to broadcast."""
+def shuffles(spark, df) -> list[set[str]]:
+    """Names of the columns in each shuffle of ``df`` when no table is small enough to broadcast."""
     key = "spark.sql.autoBroadcastJoinThreshold"
     before, out = spark.conf.get(key), io.StringIO()
     spark.conf.set(key, "-1")
@@ -41,7 +44,12 @@ def shuffled_columns(spark, df) -> set[str]:
     finally:
         spark.conf.set(key, before)
     inputs = re.findall(r"\) Exchange\s*\nInput \[\d+\]: \[(.*)\]", out.getvalue())
-    return {name for columns in inputs for name in re.findall(r"(\w+)#\d+", columns)}
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
+def shuffled_columns(spark, df) -> set[str]:
+    """Names of all columns that the plan of ``df`` shuffles when no table is small enough to broadcast."""
+    return set().union(*shuffles(spark, df))
 
 
 def test_joins_shuffle_placements_without_their_long_keys(spark, small_dir):
@@ -57,6 +65,12 @@ def test_moves_shuffle_placements_without_their_long_keys(spark, small_dir):
     assert not found & {"assignment_id", "_order"}
 
 
+def test_stored_report_shuffles_no_long_keys(spark, small_dir):
+    found = shuffled_columns(spark, laid_out(core_models(read_raw_tables(spark, small_dir))["int_assignments_enhanced"]))
+    assert "student_name" in found
+    assert not found & {"assignment_id", "room_id"}
+
+
 def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
     key, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     assert configure(session).conf.get(key) == "16m"
