@@ -79,7 +79,7 @@ def fct_building_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_student_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Placement report, newest first."""
-    return all_models(_raw(spark, data_dir))["fct_student_assignments"]
+    return marts.newest_first(_placements(spark, data_dir))
 
 
 def fct_assignments_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bedcount.functions import percent, utc_date
+from bedcount.functions.keys import assignment_key
 from bedcount.operators.intermediate import ENHANCED_COLUMNS
+from bedcount.operators.staging import with_placement_keys
 
 BUILDING_KEYS = ["building_id", "building_name", "address"]
 
@@ -61,6 +63,19 @@ def fct_student_assignments(int_assignments_enhanced: DataFrame) -> DataFrame:
     ).orderBy(F.col("assigned_at").desc_nulls_last(), F.col("assignment_id").asc_nulls_last())
 
 
+def newest_first(int_assignments_enhanced: DataFrame) -> DataFrame:
+    """The rows and order of :func:`fct_student_assignments`, for reading the whole report.
+
+    Rows are dealt out by their place in the order without their two long keys,
+    which are made again from the other columns.
+    """
+    short = int_assignments_enhanced.drop("room_id", "assignment_id")
+    key = assignment_key(*map(F.col, ("student_id", "building_id", "room_number", "assigned_at", "_ingested_at")))
+    dealt = short.repartitionByRange(F.col("assigned_at").desc_nulls_last(), key.asc_nulls_last())
+    return with_placement_keys(dealt).select(*ENHANCED_COLUMNS).sortWithinPartitions(
+        F.col("assigned_at").desc_nulls_last(), F.col("assignment_id").asc_nulls_last())
+
+
 def fct_assignments_daily(fct_student_assignments: DataFrame) -> DataFrame:
     """Placement rows per UTC day of ``assigned_at``; every row counts, undated rows do not."""
     return (

@@ -71,6 +71,20 @@ def test_stored_report_shuffles_no_long_keys(spark, small_dir):
     assert not found & {"assignment_id", "room_id"}
 
 
+def test_report_is_ordered_without_shuffling_long_keys(spark, small_dir):
+    found = shuffled_columns(spark, jobs.fct_student_assignments(spark, small_dir))
+    assert "student_name" in found
+    assert not found & {"assignment_id", "room_id"}
+
+
+def test_report_read_whole_keeps_the_order_of_the_mart(spark):
+    # Made-up placements: repeats, equal times and undated rows.
+    rows = [(i % 90, i % 7, "A", None if i % 10 == 0 else ts(f"2026-08-{1 + i % 9:02d} 06:00:00"), T0) for i in range(200)]
+    placements = core_models(raw_tables(spark, assignments=rows))["int_assignments_enhanced"]
+    found, expected = marts.newest_first(placements), marts.fct_student_assignments(placements)
+    assert found.columns == expected.columns and found.collect() == expected.collect()
+
+
 def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
     key, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     assert configure(session).conf.get(key) == "16m"
