@@ -77,8 +77,9 @@ def occupancy_from_counts(stg_rooms: DataFrame, stg_buildings: DataFrame,
     buildings = stg_buildings.select("building_id", "building_name", "address").distinct()
     rooms = stg_rooms.select("building_id", "room_id", "room_number", "num_beds",
                              "has_private_bathroom", "has_kitchen").distinct()
-    versions = rooms.join(buildings, "building_id", "left")
-    occupied = versions.join(occupants.select("room_id", "current_occupancy"), "room_id", "left")
+    # Building texts join last: they are longer than a room.
+    versions = rooms.join(occupants.select("room_id", "current_occupancy"), "room_id", "left")
+    occupied = versions.join(buildings, "building_id", "left")
     occupancy = F.coalesce(F.col("current_occupancy"), F.lit(0)).cast("long")
     return occupied.select(
         "building_id", "building_name", "address", "room_id", "room_number", "num_beds",

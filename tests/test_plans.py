@@ -85,6 +85,12 @@ def test_report_read_whole_keeps_the_order_of_the_mart(spark):
     assert found.columns == expected.columns and found.collect() == expected.collect()
 
 
+def test_room_occupancy_shuffles_no_room_with_its_building_texts(spark, small_dir):
+    found = shuffles(spark, core_models(read_raw_tables(spark, small_dir))["int_room_occupancy"])
+    assert any("address" in columns for columns in found)
+    assert not any({"address", "room_id"} <= columns for columns in found)
+
+
 def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
     key, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     assert configure(session).conf.get(key) == "16m"
