@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,10 +88,22 @@ def check_not_null(models: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def per_value(df: DataFrame, column: str, *aggregates: Column) -> DataFrame:
+    """``aggregates`` per value of ``column``.
+
+    Assignment keys are hex digests, which do not compress, so they are shuffled as
+    bytes of half their length.
+    """
+    if column != "assignment_id":
+        return df.groupBy(column).agg(*aggregates)
+    groups = df.groupBy(F.unhex(column).alias("_digest")).agg(*aggregates)
+    return groups.withColumn(column, F.lower(F.hex("_digest"))).drop("_digest")
+
+
 def repeated_values(model_name: str, df: DataFrame, column: str) -> DataFrame:
     """(model, column_name, repeated_value, occurrences) for non-null values seen twice or more."""
     return (
-        df.groupBy(column).agg(F.count(F.lit(1)).alias("occurrences"))
+        per_value(df, column, F.count(F.lit(1)).alias("occurrences"))
         .where(F.col(column).isNotNull() & (F.col("occurrences") > 1))
         .select(
             F.lit(model_name).alias("model"),

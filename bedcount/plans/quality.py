@@ -66,8 +66,8 @@ def _model_unit(model: str, columns: tuple[str, ...], key: str) -> CheckUnit:
     names = tuple((f"not_null:{model}.{c}", model) for c in columns) + ((f"unique:{model}.{key}", model),)
 
     def build(spark, models):
-        groups = models[model].groupBy(key).agg(
-            F.count(F.lit(1)).alias("_rows"),
+        groups = checks.per_value(
+            models[model], key, F.count(F.lit(1)).alias("_rows"),
             *[F.count_if(F.col(c).isNull()).alias(f"_null_{i}") for i, c in enumerate(columns)])
         totals = groups.agg(
             *[F.sum(f"_null_{i}").alias(f"_null_{i}") for i in range(len(columns))],

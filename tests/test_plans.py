@@ -85,6 +85,15 @@ def test_report_read_whole_keeps_the_order_of_the_mart(spark):
     assert found.columns == expected.columns and found.collect() == expected.collect()
 
 
+def test_repeated_assignment_keys_are_found_without_shuffling_their_text(spark):
+    rows = [(s, 1, "A", T0, T0) for s in (1, 2, 2, 3)]
+    staged = core_models(raw_tables(spark, assignments=rows))["stg_assignments"]
+    repeated = checks.repeated_values("stg_assignments", staged, "assignment_id")
+    key = staged.where("student_id = 2").first()["assignment_id"]
+    assert [tuple(r) for r in repeated.collect()] == [("stg_assignments", "assignment_id", key, 2)]
+    assert "assignment_id" not in shuffled_columns(spark, repeated)
+
+
 def test_room_occupancy_shuffles_no_room_with_its_building_texts(spark, small_dir):
     found = shuffles(spark, core_models(read_raw_tables(spark, small_dir))["int_room_occupancy"])
     assert any("address" in columns for columns in found)
