@@ -138,8 +138,8 @@ def read_delivery_lines(spark: SparkSession, base: str, pattern: str) -> DataFra
     distributed: each file split counts its lines, a window over the
     per-split table (one row per split, partitioned by file) turns counts into
     offsets, and a join adds the offset to each line's position within its
-    split.  The per-split table is broadcast by adaptive execution when its
-    measured size is small and shuffle-joined otherwise.  The row ids are
+    split.  The per-split table is broadcast: it has one row for many megabytes
+    of text, and the text itself is never shuffled.  The row ids are
     stable for a given file listing, and callers store the numbered lines
     once, so every later pass sees the same numbers.
     """
@@ -156,7 +156,7 @@ def read_delivery_lines(spark: SparkSession, base: str, pattern: str) -> DataFra
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))
     by_file = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(by_file), F.lit(0)))
-    numbered = located.join(splits, ["_path", "_block"])
+    numbered = located.join(F.broadcast(splits), ["_path", "_block"])
     relative = F.regexp_extract(
         F.col("_path"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?\Q" + base_path + r"\E/(.*)$", 1)
     return numbered.select(

@@ -100,6 +100,12 @@ def test_room_occupancy_shuffles_no_room_with_its_building_texts(spark, small_di
     assert not any({"address", "room_id"} <= columns for columns in found)
 
 
+def test_numbering_a_delivery_shuffles_none_of_its_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n2\n")
+    found = shuffled_columns(spark, read_delivery_lines(spark, str(tmp_path), "*.csv"))
+    assert not found & {"line", "value"}
+
+
 def test_tasks_read_small_parts_unless_the_session_says_otherwise(spark):
     key, session = "spark.sql.adaptive.advisoryPartitionSizeInBytes", spark.newSession()
     assert configure(session).conf.get(key) == "16m"
