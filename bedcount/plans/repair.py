@@ -35,19 +35,22 @@ def _missing(*columns: str) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
 
 
-def newest_complete(rows: DataFrame, key: Column, incomplete: Column) -> DataFrame:
+def newest_complete(rows: DataFrame, key: Column | str, incomplete: Column) -> DataFrame:
     """Add ``reason``: incomplete, superseded by a later row of the same ``key``, or null.
 
     Repeated rows are counted and the latest row is found by partial maxima, so a
-    key with very many rows is never sorted in one task.
+    key with very many rows is never sorted in one task.  With the name of a column
+    as ``key``, the result is still dealt out by it, so a join on it shuffles nothing.
     """
     columns = rows.columns
     times = [c for c in ("assigned_at", "_ingested_at") if c in columns]
     value = F.struct(*times, *[c for c in columns if c not in times])
     counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn(
-        "_incomplete", F.coalesce(incomplete, F.lit(False))).withColumn("_key", key)
-    latest = counted.where("not _incomplete").groupBy("_key").agg(F.max(value).alias("_latest"))
-    each = counted.join(latest, "_key", "left").select(
+        "_incomplete", F.coalesce(incomplete, F.lit(False)))
+    if not isinstance(key, str):
+        counted, key = counted.withColumn("_key", key), "_key"
+    latest = counted.where("not _incomplete").groupBy(key).agg(F.max(value).alias("_latest"))
+    each = counted.join(latest, key, "left").select(
         *columns, "_incomplete", value.eqNullSafe(F.col("_latest")).alias("_is_latest"),
         F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     reason = F.when(F.col("_incomplete"), "incomplete").when(~F.col("_is_latest") | (F.col("_copy") > 1), "superseded")
@@ -77,20 +80,29 @@ def _store(judged: DataFrame, root: str, version: str, table: str) -> tuple[Data
     return accepted_records(spark, root, version, table), spark.read.schema(judged.schema).parquet(path)
 
 
+def judge_alone(assignments: DataFrame, buildings: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
+    """Add every reason that does not depend on who else is in the room, with ``_room_id`` and ``num_beds``.
+
+    Students join first, while the rows are still dealt out by student.
+    """
+    judged = newest_complete(assignments, "student_id", _missing("student_id", "building_id", "room_number") | (
+        F.col("assigned_at").isNull() & F.col("_ingested_at").isNull()))
+    wanted = students.select("student_id", *WANTS, F.lit(True).alias("_student_known"))
+    offered = rooms.join(buildings.select("building_id", "has_ac", "has_dining"), "building_id").select(
+        "building_id", "room_number", "num_beds", "has_ac", "has_dining", "has_kitchen",
+        F.col("private_bathrooms").alias("has_private_bathroom"), F.lit(True).alias("_room_known"))
+    reason = F.coalesce("reason", F.when(_missing("_room_known", "_student_known"), "unknown").when(
+        lacks_wanted_amenity(), "unsuited"))
+    return judged.join(wanted, "student_id", "left").join(offered, ["building_id", "room_number"], "left").select(
+        *assignments.columns, room_key(F.col("building_id"), F.col("room_number")).alias("_room_id"), "num_beds",
+        reason.alias("reason"))
+
+
 def judge_assignments(assignments: DataFrame, buildings: DataFrame, rooms: DataFrame, students: DataFrame,
                       root: str, version: str) -> DataFrame:
     """Give every assignment its reason, the other tables being the kept rows, one per key."""
     columns = assignments.columns
-    room = room_key(F.col("building_id"), F.col("room_number"))
-    judged = newest_complete(assignments, F.col("student_id"), _missing("student_id", "building_id", "room_number") | (
-        F.col("assigned_at").isNull() & F.col("_ingested_at").isNull())).withColumn("_room_id", room)
-    offered = rooms.join(buildings.select("building_id", "has_ac", "has_dining"), "building_id").select(
-        room.alias("_room_id"), "num_beds", "has_ac", "has_dining", "has_kitchen",
-        F.col("private_bathrooms").alias("has_private_bathroom"), F.lit(True).alias("_room_known"))
-    wanted = students.select("student_id", *WANTS, F.lit(True).alias("_student_known"))
-    judged = judged.join(offered, "_room_id", "left").join(wanted, "student_id", "left").withColumn("reason", F.coalesce(
-        "reason", F.when(_missing("_room_known", "_student_known"), "unknown").when(lacks_wanted_amenity(), "unsuited")))
-    judged = publish.write_table(judged.select(*columns, "_room_id", "num_beds", "reason"), root, version,
+    judged = publish.write_table(judge_alone(assignments, buildings, rooms, students), root, version,
                                  "_judged_assignments")
     return judged.where("reason is not null").select(*columns, "reason").unionByName(
         overbooked(judged.where("reason is null")).select(*columns, "reason"))

@@ -12,6 +12,7 @@ from bedcount import jobs
 from bedcount.operators import analyses, checks, marts
 from bedcount.plans.models import core_models
 from bedcount.plans.placement_store import laid_out
+from bedcount.plans.repair import judge_alone
 from bedcount.session import configure
 from bedcount.sources.delivery import read_delivery_lines
 from bedcount.sources.raw import read_raw_tables
@@ -100,6 +101,13 @@ def test_room_occupancy_shuffles_no_room_with_its_building_texts(spark, small_di
     assert not any({"address", "room_id"} <= columns for columns in found)
 
 
+def test_judged_placements_are_shuffled_by_room_only_once(spark, small_dir):
+    raw = read_raw_tables(spark, small_dir)
+    found = shuffles(spark, judge_alone(raw.assignments, raw.buildings, raw.rooms, raw.students))
+    assert any({"assigned_at", "wants_ac"} <= columns for columns in found)
+    assert not any({"assigned_at", "num_beds"} <= columns for columns in found)
+
+
 def test_numbering_a_delivery_shuffles_none_of_its_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id\n1\n2\n")
     found = shuffled_columns(spark, read_delivery_lines(spark, str(tmp_path), "*.csv"))
