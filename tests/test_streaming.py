@@ -89,3 +89,24 @@ def test_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
     changelog.write_batch(second, log, 1, ["room_id"], ["room_id", "occupants"])  # replayed, folds again
     current = sorted(tuple(r) for r in changelog.read_latest(spark, log, ["room_id"], ["room_id", "occupants"]).collect())
     assert current == [("r1", 3), ("r2", 2)]
+
+
+def test_streams_keep_one_state_per_distinct_value_and_no_counts(spark, small_dir, tmp_path):
+    source, out = str(tmp_path / "source"), str(tmp_path / "result")
+    read_raw(spark, small_dir, "raw_assignments").write.parquet(f"{source}/part")
+    for name, job in (("activity", activity),):
+        query = job.start(spark, f"{source}/*", f"{out}/{name}", str(tmp_path / name))
+        query.awaitTermination()
+        assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
+
+
+def test_replayed_additions_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(changelog, "FOLD_EVERY", 2)
+    log, keys, columns = str(tmp_path / "log"), ["room_id"], ["room_id", "occupants"]
+    # Made-up rooms; every batch is written twice, as after a restart.
+    for batch, rows in enumerate(([("r1", 1), ("r2", 2)], [("r1", 3)], [("r1", 3), ("r3", 1)])):
+        for _ in range(2):
+            added = spark.createDataFrame(rows, "room_id string, occupants long")
+            changelog.write_batch(added, log, batch, keys, columns, changelog.totals)
+    found = changelog.read_latest(spark, log, keys, columns, changelog.totals)
+    assert sorted(map(tuple, found.collect())) == [("r1", 7), ("r2", 2), ("r3", 1)]
