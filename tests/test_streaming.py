@@ -94,7 +94,7 @@ def test_replayed_batch_counts_once(spark, tmp_path, monkeypatch):
 def test_streams_keep_one_state_per_distinct_value_and_no_counts(spark, small_dir, tmp_path):
     source, out = str(tmp_path / "source"), str(tmp_path / "result")
     read_raw(spark, small_dir, "raw_assignments").write.parquet(f"{source}/part")
-    for name, job in (("activity", activity),):
+    for name, job in (("activity", activity), ("rooms", occupancy)):
         query = job.start(spark, f"{source}/*", f"{out}/{name}", str(tmp_path / name))
         query.awaitTermination()
         assert [s["operatorName"] for s in query.lastProgress["stateOperators"]] == ["dedupe"]
