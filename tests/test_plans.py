@@ -9,7 +9,7 @@ import re
 import pytest
 
 from bedcount import jobs
-from bedcount.operators import analyses, checks, marts
+from bedcount.operators import analyses, checks, marts, room_spellings
 from bedcount.plans.models import core_models
 from bedcount.plans.placement_store import laid_out
 from bedcount.plans.repair import judge_alone
@@ -108,6 +108,14 @@ def test_judged_placements_are_shuffled_by_room_only_once(spark, small_dir):
     assert not any({"assigned_at", "num_beds"} <= columns for columns in found)
 
 
+def test_room_numbers_are_corrected_without_shuffling_room_keys(spark, small_dir):
+    raw = read_raw_tables(spark, small_dir)
+    found = shuffled_columns(
+        spark, room_spellings.reconcile_assignments(raw.assignments, core_models(raw)["stg_rooms"]))
+    assert "room_number" in found
+    assert "room_id" not in found
+
+
 def test_numbering_a_delivery_shuffles_none_of_its_text(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id\n1\n2\n")
     found = shuffled_columns(spark, read_delivery_lines(spark, str(tmp_path), "*.csv"))
