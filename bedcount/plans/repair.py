@@ -23,6 +23,8 @@ from bedcount.sources.raw import RAW_TABLES, RawTables
 
 REASONS = ("incomplete", "superseded", "unknown", "unsuited", "overbooked")
 
+ROOM = ("building_id", "room_number")
+
 #: Parts in which a crowded room's placements are ranked first.
 PARTS = 64
 
@@ -35,28 +37,35 @@ def _missing(*columns: str) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
 
 
-def newest_complete(rows: DataFrame, key: Column | str, incomplete: Column) -> DataFrame:
-    """Add ``reason``: incomplete, superseded by a later row of the same ``key``, or null.
+def judged_by_key(rows: DataFrame, keys: tuple[str, ...], incomplete: Column) -> DataFrame:
+    """Add ``reason`` to the rows that have a key: incomplete, superseded by a later row of the same key, or null.
 
-    Repeated rows are counted and the latest row is found by partial maxima, so a
-    key with very many rows is never sorted in one task.  With the name of a column
-    as ``key``, the result is still dealt out by it, so a join on it shuffles nothing.
+    Every row is shuffled once, by its key: repeats are counted and the latest row is
+    found where the key's rows lie.  The result is still dealt out by the key, so a join
+    on it shuffles nothing.
     """
     columns = rows.columns
     times = [c for c in ("assigned_at", "_ingested_at") if c in columns]
     value = F.struct(*times, *[c for c in columns if c not in times])
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies")).withColumn(
-        "_incomplete", F.coalesce(incomplete, F.lit(False)))
-    if not isinstance(key, str):
-        counted, key = counted.withColumn("_key", key), "_key"
-    latest = counted.where("not _incomplete").groupBy(key).agg(F.max(value).alias("_latest"))
-    each = counted.join(latest, key, "left").select(
-        *columns, "_incomplete", value.eqNullSafe(F.col("_latest")).alias("_is_latest"),
-        F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
+    counted = rows.where(~_missing(*keys)).repartition(*keys).groupBy(*columns).agg(F.count("*").alias("_copies"))
+    known = counted.withColumn("_incomplete", F.coalesce(incomplete, F.lit(False)))
+    latest = F.max(F.when(~F.col("_incomplete"), value)).over(Window.partitionBy(*keys))
+    each = known.withColumn("_is_latest", value.eqNullSafe(latest)).select(
+        *columns, "_incomplete", "_is_latest", F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     reason = F.when(F.col("_incomplete"), "incomplete").when(~F.col("_is_latest") | (F.col("_copy") > 1), "superseded")
     return each.select(*columns, reason.alias("reason"))
 
 
+def without_key(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """The rows that lack a key, all incomplete; however many they are, they are not brought together."""
+    return rows.where(_missing(*keys)).withColumn("reason", F.lit("incomplete"))
+
+
+def newest_complete(rows: DataFrame, keys: tuple[str, ...], incomplete: Column) -> DataFrame:
+    """Add ``reason`` to all rows: incomplete, superseded by a later row of the same key, or null."""
+    return judged_by_key(rows, keys, incomplete).unionByName(without_key(rows, keys))
+
+
 def overbooked(placed: DataFrame) -> DataFrame:
     """Mark placements beyond their room's ``num_beds``; the earliest stay, then the lowest student_id.
 
@@ -66,8 +75,8 @@ def overbooked(placed: DataFrame) -> DataFrame:
     part = F.pmod(F.xxhash64("student_id"), F.lit(PARTS))
     order = [F.col("assigned_at").asc_nulls_last(), F.col("student_id")]
     first = placed.withColumn("_part", part).withColumn(
-        "_late", F.row_number().over(Window.partitionBy("_room_id", "_part").orderBy(*order)) > F.col("num_beds"))
-    together = Window.partitionBy("_room_id", "_late", F.when(F.col("_late"), F.col("_part"))).orderBy(*order)
+        "_late", F.row_number().over(Window.partitionBy(*ROOM, "_part").orderBy(*order)) > F.col("num_beds"))
+    together = Window.partitionBy(*ROOM, "_late", F.when(F.col("_late"), F.col("_part"))).orderBy(*order)
     late = F.col("_late") | (F.row_number().over(together) > F.col("num_beds"))
     return first.withColumn("reason", F.when(late, "overbooked"))
 
@@ -81,11 +90,11 @@ def _store(judged: DataFrame, root: str, version: str, table: str) -> tuple[Data
 
 
 def judge_alone(assignments: DataFrame, buildings: DataFrame, rooms: DataFrame, students: DataFrame) -> DataFrame:
-    """Add every reason that does not depend on who else is in the room, with ``_room_id`` and ``num_beds``.
+    """Add every reason that does not depend on who else is in the room, with the room's ``num_beds``.
 
     Students join first, while the rows are still dealt out by student.
     """
-    judged = newest_complete(assignments, "student_id", _missing("student_id", "building_id", "room_number") | (
+    judged = judged_by_key(assignments, ("student_id",), _missing(*ROOM) | (
         F.col("assigned_at").isNull() & F.col("_ingested_at").isNull()))
     wanted = students.select("student_id", *WANTS, F.lit(True).alias("_student_known"))
     offered = rooms.join(buildings.select("building_id", "has_ac", "has_dining"), "building_id").select(
@@ -93,9 +102,9 @@ def judge_alone(assignments: DataFrame, buildings: DataFrame, rooms: DataFrame,
         F.col("private_bathrooms").alias("has_private_bathroom"), F.lit(True).alias("_room_known"))
     reason = F.coalesce("reason", F.when(_missing("_room_known", "_student_known"), "unknown").when(
         lacks_wanted_amenity(), "unsuited"))
-    return judged.join(wanted, "student_id", "left").join(offered, ["building_id", "room_number"], "left").select(
-        *assignments.columns, room_key(F.col("building_id"), F.col("room_number")).alias("_room_id"), "num_beds",
-        reason.alias("reason"))
+    return judged.join(wanted, "student_id", "left").join(offered, [*ROOM], "left").select(
+        *assignments.columns, "num_beds", reason.alias("reason")).unionByName(
+        without_key(assignments, ("student_id",)), allowMissingColumns=True)
 
 
 def judge_assignments(assignments: DataFrame, buildings: DataFrame, rooms: DataFrame, students: DataFrame,
@@ -115,13 +124,10 @@ def repair(spark: SparkSession, raw: RawTables, root: str, version: str) -> tupl
     """
     no_name = blank_to_null(F.col("name")).isNull()
     buildings, all_buildings = _store(
-        newest_complete(raw.buildings, F.col("building_id"), _missing("building_id") | no_name), root, version,
-        "raw_buildings")
+        newest_complete(raw.buildings, ("building_id",), no_name), root, version, "raw_buildings")
     students, all_students = _store(
-        newest_complete(raw.students, F.col("student_id"), _missing("student_id") | no_name), root, version,
-        "raw_students")
-    judged = newest_complete(raw.rooms, room_key(F.col("building_id"), F.col("room_number")),
-                             _missing("building_id", "room_number", "num_beds") | (F.col("num_beds") < 1))
+        newest_complete(raw.students, ("student_id",), no_name), root, version, "raw_students")
+    judged = newest_complete(raw.rooms, ROOM, _missing("num_beds") | (F.col("num_beds") < 1))
     known = buildings.select("building_id", F.lit(True).alias("_known"))
     judged = judged.join(known, "building_id", "left").withColumn(
         "reason", F.coalesce("reason", F.when(F.col("_known").isNull(), "unknown"))).select(*raw.rooms.columns, "reason")
@@ -157,11 +163,14 @@ def propose_moves(spark: SparkSession, raw: RawTables, root: str) -> DataFrame:
     (student_id, old_room_id, reason, new_room_id); the new room is null where
     none is left.  Placements that were kept stay where they are.
     """
-    kept, judged = repair(spark, raw, root, publish.new_version())
+    version = publish.new_version()
+    kept, judged = repair(spark, raw, root, version)
     room = room_key(F.col("building_id"), F.col("room_number"))
     wants = kept.students.select("student_id", amenity_mask(*map(F.col, WANTS)).alias("demand"))
     movers = judged["raw_assignments"].where(F.col("reason").isin("unknown", "unsuited", "overbooked")).select(
         "student_id", room.alias("old_room_id"), "reason").join(wants, "student_id")
+    # Stored, since they are counted, numbered and joined again.
+    movers = publish.write_table(movers, root, version, "_movers")
     taken = kept.assignments.groupBy(room.alias("room_id")).agg(F.count("*").alias("taken"))
     free = F.col("num_beds") - F.coalesce("taken", F.lit(0))
     rooms = kept.rooms.join(kept.buildings.select("building_id", "has_ac", "has_dining"), "building_id").withColumn(

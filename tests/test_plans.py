@@ -108,6 +108,14 @@ def test_judged_placements_are_shuffled_by_room_only_once(spark, small_dir):
     assert not any({"assigned_at", "num_beds"} <= columns for columns in found)
 
 
+def test_judged_placements_are_shuffled_once_by_student(spark, small_dir):
+    raw = read_raw_tables(spark, small_dir)
+    found = shuffles(spark, judge_alone(raw.assignments, raw.buildings, raw.rooms, raw.students))
+    placements = [columns for columns in found if {"student_id", "assigned_at"} <= columns]
+    # Once by student and once by room.
+    assert len(placements) == 2, placements
+
+
 def test_room_numbers_are_corrected_without_shuffling_room_keys(spark, small_dir):
     raw = read_raw_tables(spark, small_dir)
     found = shuffled_columns(
