@@ -73,10 +73,11 @@ def int_room_occupancy(stg_rooms: DataFrame, stg_buildings: DataFrame,
 def occupancy_from_counts(stg_rooms: DataFrame, stg_buildings: DataFrame,
                           occupants: DataFrame) -> DataFrame:
     """Room occupancy rows from per-room occupant counts ``(room_id, current_occupancy)``."""
-    # Repeated rows go before the join, so they neither travel nor multiply.
+    # Repeated rows go before the join, so they do not multiply.
     buildings = stg_buildings.select("building_id", "building_name", "address").distinct()
+    # Dealt out by room first, so that neither finding repeats nor the join shuffles them again.
     rooms = stg_rooms.select("building_id", "room_id", "room_number", "num_beds",
-                             "has_private_bathroom", "has_kitchen").distinct()
+                             "has_private_bathroom", "has_kitchen").repartition("room_id").distinct()
     # Building texts join last: they are longer than a room.
     versions = rooms.join(occupants.select("room_id", "current_occupancy"), "room_id", "left")
     occupied = versions.join(buildings, "building_id", "left")

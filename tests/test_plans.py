@@ -101,6 +101,12 @@ def test_room_occupancy_shuffles_no_room_with_its_building_texts(spark, small_di
     assert not any({"address", "room_id"} <= columns for columns in found)
 
 
+def test_room_occupancy_shuffles_each_room_once_before_its_building(spark, small_dir):
+    found = shuffles(spark, core_models(read_raw_tables(spark, small_dir))["int_room_occupancy"])
+    rooms = [columns for columns in found if {"room_id", "num_beds"} <= columns and "current_occupancy" not in columns]
+    assert len(rooms) == 1, rooms
+
+
 def test_judged_placements_are_shuffled_by_room_only_once(spark, small_dir):
     raw = read_raw_tables(spark, small_dir)
     found = shuffles(spark, judge_alone(raw.assignments, raw.buildings, raw.rooms, raw.students))
