@@ -169,7 +169,8 @@ def build_mart_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 61 checks over freshly built layers; one row per check."""
-    core = layers.build_core_layers(_raw(spark, data_dir), new_run_dir(spark, "quality"), publish.new_version())
+    core = layers.build_core_layers(_raw(spark, data_dir), new_run_dir(spark, "quality"), publish.new_version(),
+                                    for_checks=True)
     marts_ = layers.build_mart_layers(core)
     return quality.quality_report(spark, {**core, **marts_})
 

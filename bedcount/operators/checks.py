@@ -157,14 +157,18 @@ def check_positive_capacity(stg_rooms: DataFrame) -> DataFrame:
     return stg_rooms.where(F.col("num_beds") <= 0)
 
 
-def check_capacity_not_exceeded(stg_rooms: DataFrame, stg_assignments: DataFrame) -> DataFrame:
+def check_capacity_not_exceeded(stg_rooms: DataFrame, stg_assignments: DataFrame,
+                                occupants: DataFrame | None = None) -> DataFrame:
     """(room_id, num_beds, current_occupancy) where distinct occupants exceed the beds.
 
     Judged once per distinct bed count of a room; occupants are counted
-    before the join.
+    before the join, unless ``occupants`` holds what :func:`room_occupants`
+    gave for the same placements.
     """
-    versions = stg_rooms.select("room_id", "num_beds").distinct()
-    counted = versions.join(room_occupants(stg_assignments), "room_id", "left").select(
+    if occupants is None:
+        occupants = room_occupants(stg_assignments)
+    versions = stg_rooms.select("room_id", "num_beds").repartition("room_id").distinct()
+    counted = versions.join(occupants, "room_id", "left").select(
         "room_id", "num_beds",
         F.coalesce(F.col("current_occupancy"), F.lit(0)).cast("long").alias("current_occupancy"),
     )

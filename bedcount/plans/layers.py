@@ -13,7 +13,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bedcount.plans.models import CORE_MODELS, INTERMEDIATE_MODELS, MART_MODELS, core_models, mart_models
+from bedcount.operators.intermediate import occupancy_from_counts, room_occupants
+from bedcount.plans.models import (CORE_MODELS, INTERMEDIATE_MODELS, MART_MODELS, ROOM_OCCUPANTS, core_models,
+                                   mart_models)
 from bedcount.sources import publish
 from bedcount.sources.raw import RawTables
 from bedcount.storage import run_concurrently
@@ -32,20 +34,32 @@ def expose(models: dict[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
-def build_core_layers(raw: RawTables, root: str, version: str, register: bool = True) -> dict[str, DataFrame]:
+def build_core_layers(raw: RawTables, root: str, version: str, register: bool = True,
+                      for_checks: bool = False) -> dict[str, DataFrame]:
     """Staging views plus the two intermediate models stored under ``root``/``version``.
 
     Returns the six models, the intermediate ones read back from storage,
     and with ``register`` makes them readable by name.  Building again over
-    unchanged inputs writes the same tables.
+    unchanged inputs writes the same tables.  With ``for_checks`` the occupants per
+    room are stored and returned too, so that the quality suite need not count them again.
     """
-    models = core_models(raw)
-    stored = run_concurrently(*[(lambda n: lambda: publish.write_table(models[n], root, version, n))(n)
-                                for n in INTERMEDIATE_MODELS])
+    models, extra = core_models(raw), {}
+
+    def store_occupancy() -> DataFrame:
+        if for_checks:
+            extra[ROOM_OCCUPANTS] = publish.write_table(
+                room_occupants(models["stg_assignments"]), root, version, ROOM_OCCUPANTS)
+            models["int_room_occupancy"] = occupancy_from_counts(
+                models["stg_rooms"], models["stg_buildings"], extra[ROOM_OCCUPANTS])
+        return publish.write_table(models["int_room_occupancy"], root, version, "int_room_occupancy")
+
+    stored = run_concurrently(
+        lambda: publish.write_table(models["int_assignments_enhanced"], root, version, "int_assignments_enhanced"),
+        store_occupancy)
     models.update(zip(INTERMEDIATE_MODELS, stored))
     if register:
         expose(models)
-    return models
+    return {**models, **extra}
 
 
 def build_mart_layers(core: dict[str, DataFrame], register: bool = True) -> dict[str, DataFrame]:

@@ -16,6 +16,8 @@ from bedcount.sources.raw import RawTables
 STAGING_MODELS = ("stg_buildings", "stg_rooms", "stg_students", "stg_assignments")
 INTERMEDIATE_MODELS = ("int_assignments_enhanced", "int_room_occupancy")
 CORE_MODELS = STAGING_MODELS + INTERMEDIATE_MODELS
+#: Distinct occupants per room, which both room occupancy and a check need.
+ROOM_OCCUPANTS = "_room_occupants"
 MART_MODELS = (
     "fct_building_availability",
     "fct_student_assignments",

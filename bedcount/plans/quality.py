@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bedcount.operators import checks
+from bedcount.plans.models import ROOM_OCCUPANTS
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("check_name", T.StringType()),
@@ -122,7 +123,7 @@ def suite() -> list[CheckUnit]:
         ("positive_room_capacity", "stg_rooms",
          lambda s, m: checks.check_positive_capacity(m["stg_rooms"])),
         ("room_capacity_not_exceeded", "stg_rooms",
-         lambda s, m: checks.check_capacity_not_exceeded(m["stg_rooms"], m["stg_assignments"])),
+         lambda s, m: checks.check_capacity_not_exceeded(m["stg_rooms"], m["stg_assignments"], m.get(ROOM_OCCUPANTS))),
         ("available_beds_non_negative", "int_room_occupancy",
          lambda s, m: checks.check_available_beds(m["int_room_occupancy"])),
         ("assignment_preferences_met", "int_assignments_enhanced",

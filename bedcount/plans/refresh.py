@@ -76,7 +76,7 @@ def _load_all(spark: SparkSession, base: str, root: str, version: str,
 
 def build_and_check(spark: SparkSession, raw: RawTables, root: str, version: str) -> tuple[Outcome, dict[str, DataFrame]]:
     """Build all models from ``raw`` as an unpublished version and run all checks on them."""
-    core = build_core_layers(raw, root, version, register=False)
+    core = build_core_layers(raw, root, version, register=False, for_checks=True)
     mismatches = column_type_mismatches(core)
     if mismatches:
         counts = {r["model"]: r["row_count"] for r in core_row_counts(core).collect()}

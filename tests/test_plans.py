@@ -107,6 +107,12 @@ def test_room_occupancy_shuffles_each_room_once_before_its_building(spark, small
     assert len(rooms) == 1, rooms
 
 
+def test_quality_report_counts_occupants_only_when_the_layers_are_built(spark, small_dir):
+    found = shuffles(spark, jobs.quality_report(spark, small_dir))
+    assert any("current_occupancy" in columns for columns in found)
+    assert not any({"room_id", "student_id"} <= columns for columns in found)
+
+
 def test_judged_placements_are_shuffled_by_room_only_once(spark, small_dir):
     raw = read_raw_tables(spark, small_dir)
     found = shuffles(spark, judge_alone(raw.assignments, raw.buildings, raw.rooms, raw.students))
